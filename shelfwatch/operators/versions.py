@@ -90,3 +90,26 @@ def current_panel(sales: DataFrame | None, prices: DataFrame | None = None,
             .withColumn("has_price", F.col("_price_ts").isNotNull())
             .withColumn("has_baseline", F.col("_base_ts").isNotNull())
             .drop("_price_ts", "_base_ts"))
+
+
+def attach_baseline(panel: DataFrame, baselines: DataFrame, keys: Sequence[str] = K,
+                    column: str = "baseline_pos_item_qty") -> DataFrame:
+    """Replace the panel's baseline with ``baselines`` (one row per series and day).
+
+    The two inputs are unioned and merged by (series, day); when both are
+    partitioned by the series key, as the panel and the LOESS output are, the
+    merge needs no further shuffle.  Target days without a panel row appear
+    with only a baseline.
+    """
+    value_cols = ["pos_item_qty", "pos_amt", "on_hand_inventory_qty", "unit_price_amt",
+                  "sales_load_ts", "has_sales", "has_price"]
+    left = panel.select(*keys, DATE, *value_cols, F.lit(None).cast(CENTS).alias(column),
+                        F.lit(False).alias("has_baseline"))
+    right = baselines.select(*keys, DATE, *[F.lit(None).cast(panel.schema[c].dataType).alias(c)
+                                            for c in value_cols],
+                             F.col(column).cast(CENTS).alias(column), F.lit(True).alias("has_baseline"))
+    both = left.unionByName(right)
+    return both.groupBy(*keys, DATE).agg(
+        *[F.max(c).alias(c) if c.startswith("has_") else F.first(c, ignorenulls=True).alias(c)
+          for c in value_cols],
+        F.first(column, ignorenulls=True).alias(column), F.max("has_baseline").alias("has_baseline"))

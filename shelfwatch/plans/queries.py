@@ -9,11 +9,13 @@ high-water marks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwatch.operators import cleanup, lost_sales as lost, shelf, versions
-from shelfwatch.schemas import DATE, K, LOAD_TS, SUPPLIED
+from shelfwatch.operators import cleanup, forecast as fc, incremental as inc, lost_sales as lost
+from shelfwatch.operators import shelf, versions
+from shelfwatch.schemas import DATE, K, LOAD_TS, LOESS, SUPPLIED
 from shelfwatch.sources.tables import Inputs
 
 
@@ -101,3 +103,101 @@ def trailing_weekly_demand(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_cleanup_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Weeks of cover and stock value as inventory clean-up alerts."""
     return cleanup.inventory_cleanup_alerts(supplied_panel(Inputs(spark, folder)))
+
+
+# Run parameters ----------------------------------------------------------------
+
+UTC = dt.timezone.utc
+#: The daily run these queries describe: it consumes loads after ``MARK`` and runs at ``RUN_TS``.
+MARK = dt.datetime(2024, 6, 23, tzinfo=UTC)
+RUN_TS = dt.datetime(2024, 7, 1, 8, tzinfo=UTC)
+#: As-of date of peer-group and year-over-year reporting.
+AS_OF = dt.date(2024, 6, 30)
+
+
+# Pending dates and marks -------------------------------------------------------
+
+def pending_sales_dates(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Dates loaded after the mark, each with its newest load."""
+    return inc.pending_dates(Inputs(spark, folder).audit(), mark)
+
+
+def pending_sales_loads(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Every distinct load of every date after the mark."""
+    return inc.pending_dates(Inputs(spark, folder).audit(), mark, latest_only=False)
+
+
+def advanced_mark(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """The mark a stage saves after consuming everything loaded after ``mark``."""
+    audit = Inputs(spark, folder).audit()
+    return inc.advance_mark(inc.pending_dates(audit, mark), mark)
+
+
+def alert_date_windows(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Each pending date expanded to the days each stage reads."""
+    return inc.expand_dates(inc.pending_dates(Inputs(spark, folder).audit(), mark))
+
+
+# Forecasting ---------------------------------------------------------------------
+
+def _frozen_dates(inputs: Inputs, mark) -> list[dt.date]:
+    return inc.collect_dates(inc.pending_dates(inputs.audit(), mark))
+
+
+def forecast_target_grid(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Series seen on a pending date x the seven following days."""
+    inputs = Inputs(spark, folder)
+    dates = _frozen_dates(inputs, mark)
+    return fc.forecast_targets(inputs.sales([*K, DATE]), dates)
+
+
+def _targets_and_history(spark, folder, mark, weeks=12):
+    inputs = Inputs(spark, folder)
+    dates = _frozen_dates(inputs, mark)
+    targets = fc.forecast_targets(inputs.sales([*K, DATE]), dates)
+    reach = (min(dates) - dt.timedelta(days=7 * weeks - 1), max(dates)) if dates else None
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS], reach))
+    return fc.same_weekday_history(current, targets, weeks=weeks)
+
+
+def same_weekday_history(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Each forecast target's sales on the same weekday in the previous twelve weeks."""
+    return _targets_and_history(spark, folder, mark).select(*K, DATE, "hist_sales_dt", "pos_item_qty")
+
+
+def loess_point_weights(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Rank, position, value and tricube weight of each history point of a forecast target."""
+    return fc.point_weights(_targets_and_history(spark, folder, mark))
+
+
+def loess_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS baseline of every store-item and date over the whole sales history."""
+    inputs = Inputs(spark, folder)
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]))
+    return fc.loess_baseline(current)
+
+
+def loess_panel(inputs: Inputs, dates=None) -> DataFrame:
+    """Current sales and prices with the LOESS baseline in place of the supplied one."""
+    panel = versions.current_panel(
+        inputs.sales([*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS], dates),
+        inputs.prices(dates=dates))
+    return versions.attach_baseline(panel, fc.loess_baseline(panel))
+
+
+def loess_lost_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost sales against the LOESS baseline."""
+    return lost.lost_sales(loess_panel(Inputs(spark, folder)), LOESS)
+
+
+def loess_branch_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shelf alerts raised against LOESS baselines."""
+    return shelf.shelf_alerts(shelf.shelf_flags(loess_panel(Inputs(spark, folder))), source=LOESS)
+
+
+def drfe_forecast_request(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                          retailer: str = "northmart", client: str = "acmefoods") -> DataFrame:
+    """The one-line request telling the external model what to predict."""
+    inputs = Inputs(spark, folder)
+    return fc.forecast_request(inc.pending_dates(inputs.audit(), mark), inputs.sales([DATE]),
+                               retailer, client)

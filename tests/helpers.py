@@ -27,7 +27,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(f"{v:.7g}")
     if isinstance(v, Decimal):
         return str(v.quantize(Decimal("0.000001")))
     if isinstance(v, pd.Timestamp):
