@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.operators import cleanup, forecast as fc, incremental as inc, lost_sales as lost
-from shelfwatch.operators import shelf, versions
-from shelfwatch.schemas import DATE, K, LOAD_TS, LOESS, SUPPLIED
+from shelfwatch.operators import cleanup, forecast as fc, groups, incremental as inc
+from shelfwatch.operators import lost_sales as lost, low_expected as low, shelf, tenants, versions
+from shelfwatch.schemas import DATE, ITEM, K, LOAD_TS, LOESS, SUPPLIED
 from shelfwatch.sources.tables import Inputs
 
 
@@ -201,3 +202,110 @@ def drfe_forecast_request(spark: SparkSession, folder: str, mark: dt.datetime =
     inputs = Inputs(spark, folder)
     return fc.forecast_request(inc.pending_dates(inputs.audit(), mark), inputs.sales([DATE]),
                                retailer, client)
+
+
+# Peer groups ---------------------------------------------------------------------
+
+GROUP_KINDS = {"low_expected": "baseline_pos_item_qty", "invalid_alert": "pos_item_qty"}
+
+
+def grouping_rows(inputs: Inputs, as_of: dt.date = AS_OF, weeks: int = 12,
+                  kinds: tuple[str, ...] = ("low_expected", "invalid_alert")) -> DataFrame:
+    """Grouping input of each kind: trailing current baselines or units with business keys."""
+    lo = as_of - dt.timedelta(days=7 * weeks - 1)
+    parts = []
+    for kind in kinds:
+        if kind == "low_expected":
+            facts = versions.current_panel(None, None, inputs.baselines(
+                [*K, DATE, "baseline_pos_item_qty", LOAD_TS], (lo, as_of)))
+        else:
+            facts = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS], (lo, as_of)))
+        parts.append(groups.grouping_input(facts, inputs.stores(), inputs.items(), GROUP_KINDS[kind],
+                                           as_of, weeks, kind))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def grouping_input(spark: SparkSession, folder: str, as_of: dt.date = AS_OF, weeks: int = 12) -> DataFrame:
+    """Trailing twelve weeks of non-negative quantities, both grouping kinds."""
+    return grouping_rows(Inputs(spark, folder), as_of, weeks)
+
+
+def sales_tiers(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each store-item day tiered top, middle or slow against its item's percentiles."""
+    t = groups.sales_tiers(grouping_rows(Inputs(spark, folder), as_of))
+    return t.select("grouping_type", *K, DATE, "pos_item_qty", "mid_threshold_qty",
+                    "top_threshold_qty", "group_nm")
+
+
+def group_membership_counts(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Days per store in an item's tier, the tier's threshold and whether the store stays."""
+    c = groups.membership_counts(groups.sales_tiers(grouping_rows(Inputs(spark, folder), as_of)))
+    return c.select("grouping_type", *K, "group_nm", "days_in_group_num", "membership_threshold_num", "kept")
+
+
+def approximate_item_percentiles(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per-item row count and approximate 60th and 80th percentile quantities."""
+    p = groups.item_percentiles(grouping_rows(Inputs(spark, folder), as_of), [0.6, 0.8],
+                                ["grouping_type", ITEM], accuracy=10_000)
+    return p.select("grouping_type", ITEM, "n_rows", F.col("_p0").alias("p60_qty"),
+                    F.col("_p1").alias("p80_qty"))
+
+
+def peer_group_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                       run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Both kinds of peer groups, stamped with the run time."""
+    g = groups.peer_groups(grouping_rows(Inputs(spark, folder), as_of))
+    return g.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp"))
+
+
+def _groups_of(inputs: Inputs, kind: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return groups.peer_groups(grouping_rows(inputs, as_of, kinds=(kind,))).drop("grouping_type")
+
+
+def low_expected_peer_groups(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Peer groups built on supplied baselines."""
+    return _groups_of(Inputs(spark, folder), "low_expected", as_of)
+
+
+def invalid_alert_peer_groups(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Peer groups built on units sold."""
+    return _groups_of(Inputs(spark, folder), "invalid_alert", as_of)
+
+
+# Low expected sales ----------------------------------------------------------------
+
+def _members(inputs: Inputs, as_of: dt.date = AS_OF, dates=None) -> tuple[DataFrame, DataFrame]:
+    panel = supplied_panel(inputs, dates)
+    return panel, low.peer_baselines(panel, _groups_of(inputs, "low_expected", as_of))
+
+
+def peer_member_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplied baseline and price of every low-expected peer-group member on every priced date."""
+    return _members(Inputs(spark, folder))[1]
+
+
+def approximate_peer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline quartiles per item, peer group and date."""
+    return low.peer_quartiles(_members(Inputs(spark, folder))[1], accuracy=10_000)
+
+
+def low_expected_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Members at or under their group's lower quartile fence."""
+    o = low.low_expected_outliers(_members(Inputs(spark, folder))[1])
+    return o.select(*K, "group_nm", DATE, "baseline_pos_item_qty", "q1", "q2", "q3", "lost_sales_amt")
+
+
+def low_expected_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-expected-sales alerts for every priced date."""
+    panel, members = _members(Inputs(spark, folder))
+    return low.low_expected_alerts(low.low_expected_outliers(members), panel)
+
+
+# Tenants -----------------------------------------------------------------------------
+
+def tenant_config_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's switches and peer-group settings with defaults filled in."""
+    return tenants.tenant_parameters(Inputs(spark, folder).table("tenant_config"))
