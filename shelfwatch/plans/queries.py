@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import cleanup, forecast as fc, groups, incremental as inc
+from shelfwatch.operators import calendar, cleanup, forecast as fc, groups, incremental as inc
+from shelfwatch.operators import interventions as iv
 from shelfwatch.operators import lost_sales as lost, low_expected as low, shelf, tenants, versions
 from shelfwatch.schemas import DATE, ITEM, K, LOAD_TS, LOESS, SUPPLIED
 from shelfwatch.sources.tables import Inputs
@@ -309,3 +310,64 @@ def low_expected_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_config_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant's switches and peer-group settings with defaults filled in."""
     return tenants.tenant_parameters(Inputs(spark, folder).table("tenant_config"))
+
+
+# Weekly reporting ------------------------------------------------------------------
+
+def weekly_store_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales amount and units per store-item, with Friday's stock."""
+    current = versions.current_panel(Inputs(spark, folder).sales(
+        [*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS]))
+    return calendar.weekly_sales(current.filter("has_sales"))
+
+
+def year_over_year_weekly_report(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The last 52 complete weeks beside the same weeks 52 weeks earlier."""
+    inputs = Inputs(spark, folder)
+    weeks = calendar.sliding_weeks(as_of)
+    reach = (weeks[0] - dt.timedelta(days=364), weeks[-1] + dt.timedelta(days=6))
+    current = versions.current_panel(inputs.sales(
+        [*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS], reach))
+    return calendar.year_over_year_sales(current.filter("has_sales"), inputs.stores(), inputs.items(), as_of)
+
+
+# Field interventions -------------------------------------------------------------------
+
+#: The company whose rules apply and the chain whose outlets are reported.
+COMPANY_ID = 1001
+CHAIN_ID = 111
+
+
+def product_retailer_codes(spark: SparkSession, folder: str, company_id: int = COMPANY_ID) -> DataFrame:
+    """Cleaned retailer item code of each of a company's products at each parent chain."""
+    return iv.product_references(Inputs(spark, folder).table("product_ref"), company_id)
+
+
+def survey_rule_matches(spark: SparkSession, folder: str, company_id: int = COMPANY_ID) -> DataFrame:
+    """Which intervention rules each survey answer satisfies."""
+    inputs = Inputs(spark, folder)
+    m = iv.match_interventions(inputs.table("survey_answer"), inputs.table("intervention_rule"), company_id)
+    return m.select("survey_item_response_id", "rule_id", "intervention_rank")
+
+
+def _interventions(inputs: Inputs, company_id: int, chain_id: int) -> DataFrame:
+    t = inputs.table
+    return iv.interventions(t("survey_visit"), t("survey_answer"), t("intervention_rule"), t("outlet"),
+                            t("product_ref"), company_id, chain_id)
+
+
+def store_visit_interventions(spark: SparkSession, folder: str, company_id: int = COMPANY_ID,
+                              chain_id: int = CHAIN_ID) -> DataFrame:
+    """Best-ranked intervention per call file, outlet, product and visit date."""
+    return _interventions(Inputs(spark, folder), company_id, chain_id).drop("day_start", "day_end")
+
+
+def intervention_sales_window(spark: SparkSession, folder: str, company_id: int = COMPANY_ID,
+                              chain_id: int = CHAIN_ID) -> DataFrame:
+    """Daily units and supplied baseline of the visited store-item over each effect window."""
+    inputs = Inputs(spark, folder)
+    current = versions.current_panel(
+        inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]), None,
+        inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS]))
+    return iv.intervention_sales_window(_interventions(inputs, company_id, chain_id), inputs.stores(),
+                                        inputs.items(), current)
