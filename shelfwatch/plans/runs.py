@@ -81,3 +81,119 @@ def loess_baseline_daily_load(spark: SparkSession, folder: str, mark: dt.datetim
     mart = new_mart(spark, mark)
     st.loess_forecast_stage(Inputs(spark, folder), mart, run_ts)
     return mart.table("loess_baseline").select(*K, DATE, "baseline_pos_item_qty", "record_source_cd", LOAD_TS)
+
+
+# Reruns, restatements and replays ------------------------------------------------
+
+def _newest_load_on_or_before(inputs: Inputs, until: dt.datetime) -> dt.datetime:
+    return inputs.audit().filter(F.col(LOAD_TS) <= F.lit(until)).agg(F.max(LOAD_TS)).collect()[0][0]
+
+
+FIRST_MARK = dt.datetime(2024, 6, 16, tzinfo=dt.timezone.utc)
+FIRST_CUTOFF = dt.datetime(2024, 6, 23, 23, 59, 59, tzinfo=dt.timezone.utc)
+FIRST_RUN_TS = dt.datetime(2024, 6, 24, 8, tzinfo=dt.timezone.utc)
+
+
+def _two_shelf_runs(spark: SparkSession, folder: str) -> Mart:
+    """Run 1 sees the loads up to the first cut-off; run 2, a week later, sees everything."""
+    inputs = Inputs(spark, folder)
+    cutoff = _newest_load_on_or_before(inputs, FIRST_CUTOFF)
+    mart = new_mart(spark, FIRST_MARK)
+    st.shelf_alert_stage(inputs.as_of_load(cutoff), mart, FIRST_RUN_TS)
+    st.shelf_alert_stage(inputs, mart, RUN_TS)
+    return mart
+
+
+def shelf_alert_rerun_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts the second daily run appends after late reloads: new keys and changed values."""
+    mart = _two_shelf_runs(spark, folder)
+    return (mart.table("shelf_alerts").filter(F.col(LOAD_TS) == F.lit(RUN_TS).cast("timestamp"))
+            .select(*ALERT_COLUMNS))
+
+
+def current_shelf_alert_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest stored version of each alert after the two runs."""
+    return _two_shelf_runs(spark, folder).current("shelf_alerts").select(*ALERT_COLUMNS, LOAD_TS)
+
+
+RESTATE_CUTOFF = dt.datetime(2024, 6, 16, tzinfo=dt.timezone.utc)
+
+
+def lost_sales_restated(spark: SparkSession, folder: str, cutoff: dt.datetime = RESTATE_CUTOFF,
+                        run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Lost sales that change once reloaded sales, prices and baselines are taken into account.
+
+    The stored table holds the values computed from the versions loaded up to
+    ``cutoff``; the restatement appends new keys and changed amounts as newer
+    versions and returns them with the amount they replace.
+    """
+    from shelfwatch.operators import incremental as inc, lost_sales as lost
+    inputs = Inputs(spark, folder)
+    mart = new_mart(spark, None)
+    stored_rows = lost.lost_sales(q.supplied_panel(inputs.as_of_load(cutoff)))
+    mart.append(stored_rows.withColumn(LOAD_TS, F.lit(cutoff).cast("timestamp")), "lost_sales")
+    stored = mart.current("lost_sales")
+    restated = inc.changed_rows(lost.lost_sales(q.supplied_panel(inputs)), stored, [*K, DATE],
+                                ["lost_sales_amt"])
+    mart.append(restated.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "lost_sales")
+    written = mart.table("lost_sales").filter(F.col(LOAD_TS) == F.lit(run_ts).cast("timestamp"))
+    before = mart.table("lost_sales").filter(F.col(LOAD_TS) == F.lit(cutoff).cast("timestamp")) \
+        .select(*K, DATE, F.col("lost_sales_amt").alias("previous_lost_sales_amt"))
+    return (written.join(before, [*K, DATE], "left")
+            .select(*K, DATE, "lost_sales_amt", "previous_lost_sales_amt", "record_source_cd"))
+
+
+def daily_replay_lost_sales(spark: SparkSession, folder: str, start: dt.datetime = FIRST_MARK) -> DataFrame:
+    """Replay the daily lost-sales load once per audit load after ``start``, each from the last mark."""
+    inputs = Inputs(spark, folder)
+    mart = new_mart(spark, start, start)
+    audit = inputs.audit()
+    loads = sorted(r[0] for r in audit.filter(F.col(LOAD_TS) > F.lit(start)).select(LOAD_TS).distinct().collect())
+    for t in loads:
+        st.lost_sales_stage(inputs, mart, t, loads=audit.filter(F.col(LOAD_TS) <= F.lit(t)))
+    return mart.table("lost_sales").select(*LOST_SALES_COLUMNS, LOAD_TS)
+
+
+def mark_file_round_trip(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                         created: dt.datetime = RUN_TS) -> DataFrame:
+    """Save the advanced mark as a headerless line and read it back."""
+    from shelfwatch.operators import incremental as inc
+    from shelfwatch.sources.storage import read_mark_table, write_mark
+    newest = inc.advance_mark(inc.pending_dates(Inputs(spark, folder).audit(), mark), mark).collect()[0][0]
+    path = fresh_folder(spark, "mark")
+    write_mark(spark, path, newest, created)
+    return read_mark_table(spark, path)
+
+
+def source_partition_migration(spark: SparkSession, folder: str, start: dt.date = dt.date(2024, 6, 1),
+                               end: dt.date = dt.date(2024, 6, 30), source: str = SUPPLIED) -> DataFrame:
+    """Rewrite a legacy lost-sales table with a source column, partitioned by date and source.
+
+    The legacy table (partitioned by date only) is copied to a backup first,
+    rewritten to a new location, and the before and after counts are returned;
+    the backup stays in place.
+    """
+    from shelfwatch.operators import incremental as inc, lost_sales as lost
+    inputs = Inputs(spark, folder)
+    legacy_path, backup_path, new_path = (fresh_folder(spark, n) for n in ("legacy", "backup", "migrated"))
+    legacy_rows = (lost.lost_sales(q.supplied_panel(inputs, (start, end)))
+                   .filter(F.col(DATE).between(F.lit(start), F.lit(end))).drop("record_source_cd"))
+    legacy_rows.write.partitionBy(DATE).parquet(legacy_path)
+    legacy = spark.read.parquet(legacy_path)
+    legacy.write.partitionBy(DATE).parquet(backup_path)
+    (inc.add_source_column(spark.read.parquet(backup_path), source)
+     .repartition(DATE, "record_source_cd").write.partitionBy(DATE, "record_source_cd").parquet(new_path))
+    return inc.reconcile_counts(spark, before=spark.read.parquet(legacy_path),
+                                after=spark.read.parquet(new_path))
+
+
+def information_mart_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a mart and list its tables and views with their partition columns and row counts."""
+    from shelfwatch.sources.storage import TABLES
+    mart = new_mart(spark, None)
+    rows = []
+    for t in spark.catalog.listTables(mart.database):
+        parts = ",".join(TABLES[t.name][1]) if t.name in TABLES else ""
+        rows.append((t.name, t.tableType, parts, spark.table(f"{mart.database}.{t.name}").count()))
+    return spark.createDataFrame(rows, "table_nm STRING, table_type STRING, partition_columns STRING, "
+                                       "row_count BIGINT")

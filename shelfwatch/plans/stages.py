@@ -42,8 +42,13 @@ def _window_dates(dates: list[dt.date], back: int, ahead: int = 0) -> list[dt.da
 
 
 def _freeze(inputs: Inputs, mart: Mart, stage: str, source: str, tenant: str | None,
-            loads: DataFrame | None = None):
-    """(mark, pending dates, newest pending load) or a reason to stop."""
+            loads: DataFrame | None = None, work: tuple | None = None):
+    """(mark, pending dates, newest pending load) or a reason to stop.
+
+    ``work`` = (dates, newest load) bypasses the mark, for a backfill.
+    """
+    if work is not None:
+        return (None, sorted(work[0]), work[1]), None
     mark = mart.read_mark(stage, source, tenant)
     if mark is None:
         return None, f"{stage}/{source}: no mark; run the initial load first"
@@ -69,9 +74,10 @@ def baseline_panel(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]
 
 
 def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
-                     tenant: str | None = None, loads: DataFrame | None = None) -> StageResult:
+                     tenant: str | None = None, loads: DataFrame | None = None,
+        work: tuple | None = None) -> StageResult:
     """Value the shortfall for the pending dates; keys already stored are kept as they are."""
-    frozen, why = _freeze(inputs, mart, "lost_sales", source, tenant, loads)
+    frozen, why = _freeze(inputs, mart, "lost_sales", source, tenant, loads, work)
     if frozen is None:
         return StageResult("lost_sales", source, why)
     _, dates, newest = frozen
@@ -84,9 +90,10 @@ def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: st
 
 
 def shelf_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
-                      tenant: str | None = None, loads: DataFrame | None = None) -> StageResult:
+                      tenant: str | None = None, loads: DataFrame | None = None,
+        work: tuple | None = None) -> StageResult:
     """Raise shelf alerts for the pending dates; append the new or changed ones."""
-    frozen, why = _freeze(inputs, mart, "shelf_alerts", source, tenant, loads)
+    frozen, why = _freeze(inputs, mart, "shelf_alerts", source, tenant, loads, work)
     if frozen is None:
         return StageResult("shelf_alerts", source, why)
     _, dates, newest = frozen
@@ -102,9 +109,10 @@ def shelf_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: s
 
 
 def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
-                        tenant: str | None = None, loads: DataFrame | None = None) -> StageResult:
+                        tenant: str | None = None, loads: DataFrame | None = None,
+        work: tuple | None = None) -> StageResult:
     """Weeks of cover and stock value for the pending dates; append new or changed rows."""
-    frozen, why = _freeze(inputs, mart, "cleanup_alerts", source, tenant, loads)
+    frozen, why = _freeze(inputs, mart, "cleanup_alerts", source, tenant, loads, work)
     if frozen is None:
         return StageResult("cleanup_alerts", source, why)
     _, dates, newest = frozen
@@ -121,7 +129,8 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
 
 def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                        multiplier: float = 1.0, tenant: str | None = None,
-                       loads: DataFrame | None = None) -> StageResult:
+                       loads: DataFrame | None = None,
+        work: tuple | None = None) -> StageResult:
     """Flag members at or under their peer group's lower fence on the pending dates.
 
     Always compares supplied baselines.  Replaces the processed date partitions.
@@ -129,7 +138,7 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     groups = mart.table("low_expected_groups")
     if groups.isEmpty():
         return StageResult("low_expected_alerts", source, "low_expected_alerts: the peer-group table is empty")
-    frozen, why = _freeze(inputs, mart, "low_expected_alerts", source, tenant, loads)
+    frozen, why = _freeze(inputs, mart, "low_expected_alerts", source, tenant, loads, work)
     if frozen is None:
         return StageResult("low_expected_alerts", source, why)
     _, dates, newest = frozen
@@ -144,12 +153,13 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
 
 def loess_forecast_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, weeks: int = 12,
                          horizon: int = 7, tenant: str | None = None,
-                         loads: DataFrame | None = None) -> StageResult:
+                         loads: DataFrame | None = None,
+        work: tuple | None = None) -> StageResult:
     """Forecast the next ``horizon`` days for every series seen on a pending date.
 
     Targets already stored are never rewritten, even with a NULL baseline.
     """
-    frozen, why = _freeze(inputs, mart, "loess_baseline", LOESS, tenant, loads)
+    frozen, why = _freeze(inputs, mart, "loess_baseline", LOESS, tenant, loads, work)
     if frozen is None:
         return StageResult("loess_baseline", LOESS, why)
     _, dates, newest = frozen
