@@ -54,23 +54,13 @@ def inventory_cleanup_daily_load(spark: SparkSession, folder: str, mark: dt.date
     return mart.table("cleanup_alerts").select(*CLEANUP_COLUMNS, LOAD_TS)
 
 
-def refresh_groups(inputs: Inputs, mart: Mart, as_of: dt.date = AS_OF, run_ts: dt.datetime = RUN_TS,
-                   **params) -> None:
-    """Compute both peer-group kinds, then replace each snapshot whole."""
-    from shelfwatch.operators import groups
-    rows = q.grouping_rows(inputs, as_of, params.get("weeks", 12))
-    g = groups.peer_groups(rows, **params).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp"))
-    g = g.checkpoint(eager=True)
-    mart.replace(g.filter(F.col("grouping_type") == "low_expected"), "low_expected_groups")
-    mart.replace(g.filter(F.col("grouping_type") == "invalid_alert"), "invalid_alert_groups")
-
-
 def low_expected_alert_daily_load(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
                                   run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
     """Low-expected-sales alerts for the dates loaded since the mark, against fresh peer groups."""
     inputs = Inputs(spark, folder)
     mart = new_mart(spark, mark)
-    refresh_groups(inputs, mart, as_of, run_ts)
+    from shelfwatch.plans import pipelines as pl
+    pl.refresh_groups(inputs, mart, as_of, run_ts)
     st.low_expected_stage(inputs, mart, run_ts)
     return mart.table("low_expected_alerts").select(*LOW_EXPECTED_COLUMNS, LOAD_TS)
 
@@ -197,3 +187,49 @@ def information_mart_setup(spark: SparkSession, folder: str) -> DataFrame:
         rows.append((t.name, t.tableType, parts, spark.table(f"{mart.database}.{t.name}").count()))
     return spark.createDataFrame(rows, "table_nm STRING, table_type STRING, partition_columns STRING, "
                                        "row_count BIGINT")
+
+
+# Pipelines ------------------------------------------------------------------------
+
+TENANT = "northmart_acmefoods_us"
+BACKFILL = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+
+
+def initial_backfill_run(spark: SparkSession, folder: str, start: dt.date = BACKFILL[0],
+                         end: dt.date = BACKFILL[1], run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """First load of a date range; returns the shelf alerts written for the supplied source."""
+    from shelfwatch.plans import pipelines as pl
+    mart = new_mart(spark, None)
+    pl.run_initial(Inputs(spark, folder), mart, start, end, run_ts)
+    return (mart.table("shelf_alerts").filter(F.col("record_source_cd") == SUPPLIED)
+            .select(*ALERT_COLUMNS, LOAD_TS))
+
+
+def tenant_daily_run(spark: SparkSession, folder: str, tenant: str = TENANT, mark: dt.datetime = MARK,
+                     run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
+    """One tenant's whole daily run; rows written per table and source."""
+    from shelfwatch.plans import pipelines as pl
+    inputs = Inputs(spark, folder)
+    settings = [s for s in pl.read_settings(inputs.table("tenant_config")) if s.tenant_cd == tenant][0]
+    scoped = pl.tenant_inputs(inputs, settings)
+    mart = new_mart(spark, mark)
+    pl.refresh_groups(scoped, mart, as_of, run_ts, settings)
+    counts = pl.run_daily(scoped, mart, settings, run_ts)
+    return spark.createDataFrame(counts, "table_nm STRING, record_source_cd STRING, row_count BIGINT")
+
+
+def all_tenants_peer_group_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Peer groups of every tenant, each with its own window and thresholds."""
+    from shelfwatch.plans import pipelines as pl
+    inputs = Inputs(spark, folder)
+    return pl.refresh_all_tenant_groups(inputs, inputs.table("tenant_config"), as_of, RUN_TS)
+
+
+def all_tenants_daily_run(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                          run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every configured tenant's daily stages; rows written per tenant, table and source."""
+    from shelfwatch.plans import pipelines as pl
+    inputs = Inputs(spark, folder)
+    config = inputs.table("tenant_config")
+    g = pl.refresh_all_tenant_groups(inputs, config, as_of, run_ts).checkpoint(eager=True)
+    return pl.run_all_tenants(spark, inputs, config, fresh_folder(spark, "marts"), mark, run_ts, as_of, g)

@@ -73,6 +73,13 @@ def baseline_panel(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]
     return versions.current_panel(sales, prices, base.select(*K, DATE, "baseline_pos_item_qty", LOAD_TS))
 
 
+def _has_baselines(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]) -> bool:
+    """Whether the source has produced any baseline for the dates (LOESS may not have yet)."""
+    if source != LOESS:
+        return True
+    return not mart.current("loess_baseline").filter(F.col(DATE).isin(dates)).isEmpty()
+
+
 def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                      tenant: str | None = None, loads: DataFrame | None = None,
         work: tuple | None = None) -> StageResult:
@@ -116,6 +123,9 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     if frozen is None:
         return StageResult("cleanup_alerts", source, why)
     _, dates, newest = frozen
+    if not _has_baselines(inputs, mart, source, dates):
+        mart.write_mark("cleanup_alerts", source, newest, run_ts, tenant)
+        return StageResult("cleanup_alerts", source, f"cleanup_alerts/{source}: no baselines for the pending dates")
     panel = baseline_panel(inputs, mart, source, _window_dates(dates, 21))
     rows = cleanup.inventory_cleanup_alerts(panel, source=source).filter(F.col(DATE).isin(dates))
     stored = (mart.table("cleanup_alerts").filter(F.col("record_source_cd") == source)

@@ -62,14 +62,14 @@ class Inputs:
         self.visible_until = visible_until
 
     def _keyed(self, name: str, columns: Sequence[str], dates=None) -> DataFrame:
-        df = read_table(self.spark, self.folder, name, columns, dates)
+        df = read_table(self.spark, self.folder, name, None, dates)
         if self.visible_until is not None:
             df = df.filter(F.col(LOAD_TS) <= F.lit(self.visible_until))
         if self._stores is not None:
             df = df.join(self._stores.select(STORE), STORE, "left_semi")
         if self._items is not None:
             df = df.join(self._items.select(ITEM), ITEM, "left_semi")
-        return df
+        return df.select(*columns)
 
     def sales(self, columns: Iterable[str] = SALES_COLUMNS, dates=None) -> DataFrame:
         return self._keyed("epos_daily", list(columns), dates)
