@@ -233,3 +233,27 @@ def all_tenants_daily_run(spark: SparkSession, folder: str, mark: dt.datetime =
     config = inputs.table("tenant_config")
     g = pl.refresh_all_tenant_groups(inputs, config, as_of, run_ts).checkpoint(eager=True)
     return pl.run_all_tenants(spark, inputs, config, fresh_folder(spark, "marts"), mark, run_ts, as_of, g)
+
+
+# Streams --------------------------------------------------------------------------
+
+def audit_arrival_stream(spark: SparkSession, folder: str, start: dt.datetime = MARK) -> DataFrame:
+    """Lost sales and shelf alerts driven by load-audit records arriving as a stream."""
+    from shelfwatch.streaming.arrival import run_on_arrival
+    mart = new_mart(spark, start, start)
+    run_on_arrival(spark, Inputs(spark, folder), mart, fresh_folder(spark, "audit-stream"), start)
+    return mart.current("shelf_alerts").select(*ALERT_COLUMNS, LOAD_TS)
+
+
+def lost_sales_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost sales kept current while sales versions stream in."""
+    from shelfwatch.streaming.arrival import upsert_lost_sales
+    state = fresh_folder(spark, "lost-sales-stream")
+    return upsert_lost_sales(spark, Inputs(spark, folder), state, f"{state}/_checkpoint")
+
+
+def shelf_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Shelf alerts kept current while sales versions stream in."""
+    from shelfwatch.streaming.arrival import maintain_shelf_alerts
+    state = fresh_folder(spark, "shelf-alert-stream")
+    return maintain_shelf_alerts(spark, Inputs(spark, folder), state, f"{state}/_checkpoint")
