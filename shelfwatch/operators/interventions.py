@@ -124,3 +124,41 @@ def intervention_sales_window(interventions_df: DataFrame, stores: DataFrame, it
                     F.col("RefExternal").alias("retailer_item_id"), DATE, F.col("diff_day").cast("int"),
                     F.col("Intervention").alias("intervention_type"),
                     F.col("InterventionGroup").alias("intervention_group_nm"), "pos_item_qty", "baseline_item_qty"))
+
+
+def measure_effects(window: DataFrame, source: str = "drfe") -> DataFrame:
+    """Daily effect of each intervention: units sold against the baseline over its window.
+
+    One row per intervention and day of ``window`` (see
+    :func:`intervention_sales_window`), shaped as the mart's measurement
+    table: ``expected_item_qty`` is the baseline, ``intervention_effect`` the
+    units above it and ``qintervention_effect`` that lift relative to the
+    baseline (NULL when the baseline is missing or 0).
+    """
+    lift = F.col("pos_item_qty") - F.col("baseline_item_qty")
+    return window.select(
+        *K, "organization_unit_num", "retailer_item_id",
+        F.col("CallfileVisitId").alias("callfile_visit_id"), F.col("InterventionId").alias("intervention_id"),
+        DATE, "intervention_type", "intervention_group_nm", "pos_item_qty", "baseline_item_qty",
+        F.col("baseline_item_qty").alias("expected_item_qty"),
+        lift.cast("float").alias("intervention_effect"),
+        F.when(F.col("baseline_item_qty") != 0, lift / F.col("baseline_item_qty")).cast("float")
+        .alias("qintervention_effect"),
+        "diff_day", F.lit(source).alias("record_source_cd"))
+
+
+def effect_summary(effects: DataFrame) -> DataFrame:
+    """Per intervention: days measured, units and baseline over the window, absolute and relative lift."""
+    units = F.sum("pos_item_qty")
+    base = F.sum(F.when(F.col("pos_item_qty").isNotNull(), F.col("baseline_item_qty")))
+    return (effects.groupBy("intervention_id", "callfile_visit_id", *K, "organization_unit_num",
+                            "retailer_item_id", "intervention_type", "intervention_group_nm")
+            .agg(F.count(F.lit(1)).alias("window_days"),
+                 F.count(F.when(F.col("pos_item_qty").isNotNull() & F.col("baseline_item_qty").isNotNull(),
+                                F.lit(1))).alias("measured_days"),
+                 units.alias("pos_item_qty"), base.alias("baseline_item_qty"))
+            .withColumn("intervention_effect", F.col("pos_item_qty") - F.col("baseline_item_qty"))
+            .withColumn("qintervention_effect",
+                        F.when(F.col("baseline_item_qty") != 0,
+                               (F.col("pos_item_qty") - F.col("baseline_item_qty")) / F.col("baseline_item_qty"))
+                        .cast("double")))

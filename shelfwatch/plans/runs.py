@@ -257,3 +257,17 @@ def shelf_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwatch.streaming.arrival import maintain_shelf_alerts
     state = fresh_folder(spark, "shelf-alert-stream")
     return maintain_shelf_alerts(spark, Inputs(spark, folder), state, f"{state}/_checkpoint")
+
+
+def intervention_effect_measurement(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Each intervention's effect on its store-item's sales against the supplied baseline.
+
+    The daily measurements fill the mart's measurement table; the result is the
+    per-intervention summary read back from it.
+    """
+    from shelfwatch.operators import interventions as iv
+    window = q.intervention_sales_window(spark, folder)
+    mart = new_mart(spark, None)
+    mart.append(iv.measure_effects(window).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")),
+                "intervention_measurement")
+    return iv.effect_summary(mart.table("intervention_measurement"))

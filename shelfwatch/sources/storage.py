@@ -52,7 +52,7 @@ TABLES = {
                              ["record_source_code", "group_nm"]),
     "intervention_measurement": (
         f"{K_DDL}, load_ts TIMESTAMP, retailer_item_id STRING, organization_unit_num BIGINT, "
-        "callfile_visit_id INT, intervention_id INT, intervention_type STRING, intervention_group_nm STRING, "
+        "callfile_visit_id BIGINT, intervention_id BIGINT, intervention_type STRING, intervention_group_nm STRING, "
         "pos_item_qty DECIMAL(15,2), baseline_item_qty DECIMAL(15,2), expected_item_qty DECIMAL(15,2), "
         "intervention_effect FLOAT, qintervention_effect FLOAT, diff_day INT, sales_dt DATE, "
         "record_source_cd STRING", ["sales_dt", "record_source_cd"]),
