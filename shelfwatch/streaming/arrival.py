@@ -32,13 +32,16 @@ from shelfwatch.sources.tables import Inputs, table_path
 SALES_VERSION_COLUMNS = [*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS]
 
 
-def stream_table(spark: SparkSession, inputs: Inputs, name: str, schema) -> DataFrame:
+def stream_table(spark: SparkSession, inputs: Inputs, name: str, schema,
+                 max_files: int | None = None) -> DataFrame:
     """A table as a file stream: a folder of part files, or a single Parquet file."""
     path = table_path(inputs.folder, name)
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if fs.getFileStatus(hp).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", hp.getName()).parquet(hp.getParent().toString())
@@ -51,10 +54,10 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def run_on_arrival(spark: SparkSession, inputs: Inputs, mart: Mart, checkpoint: str,
-                   start_mark: dt.datetime) -> None:
+                   start_mark: dt.datetime, max_files: int | None = None) -> None:
     """Drive lost sales, then shelf alerts, from load-audit records as they arrive."""
     schema = inputs.audit().schema
-    audit = (stream_table(spark, inputs, "load_audit", schema)
+    audit = (stream_table(spark, inputs, "load_audit", schema, max_files)
              .filter(F.col(LOAD_TS) > F.lit(start_mark)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,9 +69,9 @@ def run_on_arrival(spark: SparkSession, inputs: Inputs, mart: Mart, checkpoint:
     _run(audit, handle, checkpoint)
 
 
-def _sales_stream(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    schema = inputs.sales().schema
-    return stream_table(spark, inputs, "epos_daily", schema).select(*SALES_VERSION_COLUMNS)
+def _sales_stream(spark: SparkSession, inputs: Inputs, max_files: int | None = None) -> DataFrame:
+    schema = spark.read.parquet(table_path(inputs.folder, "epos_daily")).schema
+    return stream_table(spark, inputs, "epos_daily", schema, max_files).select(*SALES_VERSION_COLUMNS)
 
 
 def _touched_panel(spark: SparkSession, inputs: Inputs, versions_path: str, touched: DataFrame,
@@ -87,7 +90,8 @@ def _touched_panel(spark: SparkSession, inputs: Inputs, versions_path: str, touc
         within(inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS])))
 
 
-def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoint: str) -> DataFrame:
+def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoint: str,
+                      max_files: int | None = None) -> DataFrame:
     """Keep lost sales current as sales versions stream in; returns the current table."""
     versions_path, out_path = f"{state}/sales_versions", f"{state}/lost_sales"
 
@@ -98,12 +102,12 @@ def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoin
         rows = lost.lost_sales(panel).join(touched, [*K, DATE], "left_semi")
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(DATE).parquet(out_path)
 
-    _run(_sales_stream(spark, inputs), handle, checkpoint)
+    _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
     return current_entries(spark.read.parquet(out_path), [*K, DATE]).select(*LOST_SALES_COLUMNS)
 
 
 def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, checkpoint: str,
-                          reach: int = 4) -> DataFrame:
+                          reach: int = 4, max_files: int | None = None) -> DataFrame:
     """Keep shelf alerts current as sales versions stream in; returns the current alerts."""
     versions_path, out_path = f"{state}/sales_versions", f"{state}/shelf_alerts"
 
@@ -119,7 +123,7 @@ def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, check
                    .withColumn("batch_id", F.lit(batch_id)))
         entries.write.mode("append").partitionBy(DATE).parquet(out_path)
 
-    _run(_sales_stream(spark, inputs), handle, checkpoint)
+    _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
     cur = current_entries(spark.read.parquet(out_path), [*K, DATE])
     return cur.filter("is_alert").select(*ALERT_COLUMNS)
 
