@@ -78,16 +78,17 @@ def sales_tiers(rows: DataFrame, high: float = 0.8, mid: float = 0.6, minimum: f
 
 def membership_counts(tiers: DataFrame, weeks: int = 12, percentile: float = 0.8,
                       min_days_ratio: float = 0.4, by: Sequence[str] = ("grouping_type",),
-                      accuracy: int = ACCURACY) -> DataFrame:
+                      accuracy: int = ACCURACY, carry: Sequence[str] = ()) -> DataFrame:
     """Days per (item, store, tier) in a non-slow tier, the tier's threshold and whether it is kept.
 
     The threshold is the count at rank ceil(percentile x s) over the tier's s
     stores; a store is kept when its days reach the threshold and the
-    threshold reaches 7 x weeks x min_days_ratio.
+    threshold reaches 7 x weeks x min_days_ratio.  ``carry`` names columns
+    that depend only on (item, store), kept through the count.
     """
     keys = [*by, ITEM, "group_nm"]
     days = (tiers.filter(F.col("group_nm") != "slow")
-            .groupBy(*keys, STORE).agg(F.count(F.lit(1)).cast("int").alias("days_in_group_num")))
+            .groupBy(*keys, STORE, *carry).agg(F.count(F.lit(1)).cast("int").alias("days_in_group_num")))
     thr = (days.groupBy(*keys)
            .agg(F.percentile_approx("days_in_group_num", percentile, accuracy).cast("int")
                 .alias("membership_threshold_num")))
@@ -103,12 +104,10 @@ def peer_groups(rows: DataFrame, weeks: int = 12, high: float = 0.8, mid: float
                 accuracy: int = ACCURACY) -> DataFrame:
     """Stable peer groups from :func:`grouping_input` rows: one row per kept (series, tier)."""
     tiers = sales_tiers(rows, high, mid, minimum, by, accuracy)
-    counts = membership_counts(tiers, weeks, percentile, min_days_ratio, by, accuracy)
-    thresholds = tiers.select(*by, ITEM, "mid_threshold_qty", "top_threshold_qty").distinct()
-    names = rows.select(*by, STORE, ITEM, "organization_unit_num", "retailer_item_id").distinct()
+    # business keys depend on the store and item, thresholds on the item: carried through the count
+    carry = ["organization_unit_num", "retailer_item_id", "mid_threshold_qty", "top_threshold_qty"]
+    counts = membership_counts(tiers, weeks, percentile, min_days_ratio, by, accuracy, carry)
     return (counts.filter("kept")
-            .join(thresholds, [*by, ITEM])
-            .join(names, [*by, STORE, ITEM])
             .select(*by, "organization_unit_num", "retailer_item_id", STORE, ITEM, "group_nm",
                     F.lit(int(minimum)).alias("minimum_pos_item_qty"), "mid_threshold_qty",
                     "top_threshold_qty", "days_in_group_num", "membership_threshold_num",

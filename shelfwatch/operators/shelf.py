@@ -31,10 +31,9 @@ from shelfwatch.schemas import (DATE, K, OSA_TYPE, PHANTOM_MSG, SLOW_MSG, SUPPLI
                                 VOIDS_MSG, CENTS)
 
 
-def _run_of(days: int, test: Column, w) -> Column:
-    """True when each of the ``days`` calendar days ending today passes ``test``."""
-    frame = w.rangeBetween(-(days - 1), 0)
-    return F.count(F.when(true_or_false(test), F.lit(1))).over(frame) == F.lit(days)
+def _days_passing(days: int, test: Column, w) -> Column:
+    """How many of the ``days`` calendar days ending today pass ``test``."""
+    return F.count(F.when(true_or_false(test), F.lit(1))).over(w.rangeBetween(-(days - 1), 0))
 
 
 def shelf_flags(panel: DataFrame, keys: Sequence[str] = K, phantom_days: int = 5,
@@ -44,25 +43,31 @@ def shelf_flags(panel: DataFrame, keys: Sequence[str] = K, phantom_days: int = 5
 
     Adds ``lost_sales_amt`` (NULL without all three inputs), ``phantom``,
     ``phantom_without_stock``, ``voids``, ``slow_sales_amt`` (the two-day sum)
-    and ``next_day_gap`` (no panel row on the following day).
+    and ``next_day_gap`` (no panel row on the following day).  All window
+    expressions share one partitioning and order and sit in one projection,
+    so they run in a single sort and window pass.
     """
     w = Window.partitionBy(*keys).orderBy(day_number(DATE))
     units, base, stock = F.col("pos_item_qty"), F.col("baseline_pos_item_qty"), F.col("on_hand_inventory_qty")
     complete = F.col("has_sales") & F.col("has_price") & F.col("has_baseline")
-    lost = F.col("lost_sales_amt")
     idle = complete & (units == 0)
     phantom_test = idle & (base >= F.lit(phantom_min_baseline))
-    return (panel.withColumn("lost_sales_amt", lost_sales_column())
-            .withColumn("phantom", _run_of(phantom_days, phantom_test & (stock > 0), w)
-                        & true_or_false(lost > 0))
-            .withColumn("phantom_without_stock", _run_of(phantom_days, phantom_test, w)
-                        & true_or_false(lost > 0))
-            .withColumn("voids", _run_of(voids_days, idle & (base >= F.lit(voids_min_baseline)), w)
-                        & true_or_false(lost > 0))
-            .withColumn("slow_sales_amt", F.sum(lost).over(w.rangeBetween(-1, 0)).cast(CENTS))
-            .withColumn("next_day_gap",
-                        F.coalesce(F.lead(day_number(DATE)).over(w) != day_number(DATE) + 1,
-                                   F.lit(True))))
+    with_lost = panel.withColumn("lost_sales_amt", lost_sales_column())
+    lost = F.col("lost_sales_amt")
+    counted = with_lost.select(
+        "*",
+        _days_passing(phantom_days, phantom_test & (stock > 0), w).alias("_phantom_days"),
+        _days_passing(phantom_days, phantom_test, w).alias("_phantom_any_stock_days"),
+        _days_passing(voids_days, idle & (base >= F.lit(voids_min_baseline)), w).alias("_void_days"),
+        F.sum(lost).over(w.rangeBetween(-1, 0)).cast(CENTS).alias("slow_sales_amt"),
+        F.lead(day_number(DATE)).over(w).alias("_next_day"))
+    positive = true_or_false(lost > 0)
+    return (counted
+            .withColumn("phantom", (F.col("_phantom_days") == phantom_days) & positive)
+            .withColumn("phantom_without_stock", (F.col("_phantom_any_stock_days") == phantom_days) & positive)
+            .withColumn("voids", (F.col("_void_days") == voids_days) & positive)
+            .withColumn("next_day_gap", F.coalesce(F.col("_next_day") != day_number(DATE) + 1, F.lit(True)))
+            .drop("_phantom_days", "_phantom_any_stock_days", "_void_days", "_next_day"))
 
 
 def _flag_rows(flags: DataFrame, flag: str, keys: Sequence[str]) -> DataFrame:

@@ -190,7 +190,8 @@ class Mart:
 
 def write_mark(spark: SparkSession, path: str, load_ts: dt.datetime, create_ts: dt.datetime) -> None:
     """Overwrite the mark file with one ``load_ts,create_ts`` line."""
-    row = spark.createDataFrame([(load_ts, create_ts)], MARK_SCHEMA)
+    row = spark.range(1).select(F.lit(load_ts).cast("timestamp").alias("load_ts"),
+                                F.lit(create_ts).cast("timestamp").alias("create_ts"))
     (row.coalesce(1).write.mode("overwrite").option("header", "false")
      .option("timestampFormat", MARK_FORMAT).option("timeZone", "UTC").csv(path))
 
