@@ -13,7 +13,10 @@
   recorded as a tombstone, so it disappears from the current state.
 
 All writes are appends keyed by the batch id, so a batch replayed after a
-failure rewrites identical entries and the current state is unchanged.
+failure rewrites identical entries and the current state is unchanged.  The
+state tables are read back through a join on the touched series, never by a
+date filter, so they are not partitioned by date (which would only multiply
+small files per micro-batch).
 """
 
 from __future__ import annotations
@@ -96,11 +99,11 @@ def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoin
     versions_path, out_path = f"{state}/sales_versions", f"{state}/lost_sales"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy(DATE).parquet(versions_path)
+        batch.write.mode("append").parquet(versions_path)
         touched = batch.select(*K, DATE).distinct()
         panel = _touched_panel(spark, inputs, versions_path, touched, 0, 0)
         rows = lost.lost_sales(panel).join(touched, [*K, DATE], "left_semi")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(DATE).parquet(out_path)
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
     return current_entries(spark.read.parquet(out_path), [*K, DATE]).select(*LOST_SALES_COLUMNS)
@@ -112,7 +115,7 @@ def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, check
     versions_path, out_path = f"{state}/sales_versions", f"{state}/shelf_alerts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy(DATE).parquet(versions_path)
+        batch.write.mode("append").parquet(versions_path)
         touched = batch.select(*K, DATE).distinct()
         affected = (touched.select(*K, F.explode(F.sequence(F.col(DATE), F.date_add(DATE, reach))).alias(DATE))
                     .distinct())
@@ -121,7 +124,7 @@ def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, check
         entries = (affected.join(alerts, [*K, DATE], "left")
                    .withColumn("is_alert", F.col("alert_message_desc").isNotNull())
                    .withColumn("batch_id", F.lit(batch_id)))
-        entries.write.mode("append").partitionBy(DATE).parquet(out_path)
+        entries.write.mode("append").parquet(out_path)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
     cur = current_entries(spark.read.parquet(out_path), [*K, DATE])
