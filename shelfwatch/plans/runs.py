@@ -232,7 +232,11 @@ def all_tenants_daily_run(spark: SparkSession, folder: str, mark: dt.datetime =
     inputs = Inputs(spark, folder)
     config = inputs.table("tenant_config")
     g = pl.refresh_all_tenant_groups(inputs, config, as_of, run_ts).checkpoint(eager=True)
-    return pl.run_all_tenants(spark, inputs, config, fresh_folder(spark, "marts"), mark, run_ts, as_of, g)
+    mart = new_mart(spark, None)
+    for s in pl.read_settings(config):
+        st.seed_marks(mart, mark, mark, s.tenant_cd)
+    st.seed_marks(mart, mark, mark)
+    return pl.run_all_tenants_together(spark, inputs, config, mart, run_ts, g)
 
 
 # Streams --------------------------------------------------------------------------

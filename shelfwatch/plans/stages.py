@@ -138,12 +138,14 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
 
 
 def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
-                       multiplier: float = 1.0, tenant: str | None = None,
+                       multiplier: float | DataFrame = 1.0, tenant: str | None = None,
                        loads: DataFrame | None = None,
         work: tuple | None = None) -> StageResult:
     """Flag members at or under their peer group's lower fence on the pending dates.
 
     Always compares supplied baselines.  Replaces the processed date partitions.
+    ``multiplier`` is one number, or a table of (store, item, multiplier) for the
+    group members when tenants with different settings share the run.
     """
     groups = mart.table("low_expected_groups")
     if groups.isEmpty():
@@ -154,6 +156,11 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     _, dates, newest = frozen
     panel = baseline_panel(inputs, mart, SUPPLIED, dates)
     members = low.peer_baselines(panel, groups)
+    if isinstance(multiplier, DataFrame):
+        # one multiplier per series (a tenant's setting), as a small keyed table
+        members = members.join(multiplier.select(*K, F.col("multiplier").cast("decimal(10,4)").alias("_mult")),
+                               list(K))
+        multiplier = "_mult"
     alerts = low.low_expected_alerts(low.low_expected_outliers(members, multiplier), panel, source)
     mart.replace_partitions(alerts.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "low_expected_alerts",
                             [{"sales_dt": d, "record_source_cd": source} for d in dates])

@@ -54,12 +54,13 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str,
                  stores: DataFrame | None = None, items: DataFrame | None = None,
-                 visible_until=None):
+                 visible_until=None, pairs: tuple[DataFrame, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self._stores = stores
         self._items = items
         self.visible_until = visible_until
+        self._pairs = pairs
 
     def _keyed(self, name: str, columns: Sequence[str], dates=None) -> DataFrame:
         df = read_table(self.spark, self.folder, name, None, dates)
@@ -69,6 +70,10 @@ class Inputs:
             df = df.join(self._stores.select(STORE), STORE, "left_semi")
         if self._items is not None:
             df = df.join(self._items.select(ITEM), ITEM, "left_semi")
+        if self._pairs is not None:
+            store_tenants, item_tenants = self._pairs
+            df = (df.join(store_tenants.select(STORE, "tenant_cd"), STORE)
+                  .join(item_tenants.select(ITEM, "tenant_cd"), [ITEM, "tenant_cd"]).drop("tenant_cd"))
         return df.select(*columns)
 
     def sales(self, columns: Iterable[str] = SALES_COLUMNS, dates=None) -> DataFrame:
@@ -104,8 +109,17 @@ class Inputs:
 
     def scoped(self, stores: DataFrame, items: DataFrame) -> "Inputs":
         """The same folder narrowed to the given store and item keys."""
-        return Inputs(self.spark, self.folder, stores, items, self.visible_until)
+        return Inputs(self.spark, self.folder, stores, items, self.visible_until, self._pairs)
+
+    def for_tenants(self, store_tenants: DataFrame, item_tenants: DataFrame) -> "Inputs":
+        """The same folder narrowed to store-item pairs of the given tenants.
+
+        ``store_tenants`` and ``item_tenants`` pair keys with ``tenant_cd``; a
+        series belongs to a tenant when both its store and its item do.
+        """
+        return Inputs(self.spark, self.folder, self._stores, self._items, self.visible_until,
+                      (store_tenants, item_tenants))
 
     def as_of_load(self, visible_until) -> "Inputs":
         """The same folder as it stood when ``visible_until`` was the newest load."""
-        return Inputs(self.spark, self.folder, self._stores, self._items, visible_until)
+        return Inputs(self.spark, self.folder, self._stores, self._items, visible_until, self._pairs)

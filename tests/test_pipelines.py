@@ -151,3 +151,13 @@ def test_all_tenants_equal_separate_runs(spark):
         alone = pl.refresh_all_tenant_groups(inputs, config.filter(F.col("tenant_cd") == s.tenant_cd),
                                              dt.date(2024, 6, 30), RUN)
         assert spark_rows(together.filter(F.col("tenant_cd") == s.tenant_cd)) == spark_rows(alone)
+
+
+def test_joint_daily_run_equals_separate_tenant_runs(spark):
+    folder = str(data_root() / "sf0.001")
+    from shelfwatch.plans import runs
+    joint = {tuple(r[:3]): r[3] for r in runs.all_tenants_daily_run(spark, folder).collect()}
+    assert joint
+    for tenant in {k[0] for k in joint}:
+        alone = {(tenant, r[0], r[1]): r[2] for r in runs.tenant_daily_run(spark, folder, tenant=tenant).collect()}
+        assert {k: v for k, v in joint.items() if k[0] == tenant} == alone
