@@ -1 +1 @@
-"""Structured Streaming drivers: audit arrivals, and sales versions arriving in any order."""
+"""Structured Streaming runs: audit arrivals, and sales versions arriving in any order."""
