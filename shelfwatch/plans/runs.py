@@ -275,3 +275,47 @@ def intervention_effect_measurement(spark: SparkSession, folder: str, run_ts: dt
     mart.append(iv.measure_effects(window).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")),
                 "intervention_measurement")
     return iv.effect_summary(mart.table("intervention_measurement"))
+
+
+# Jobs whose result is what they wrote -------------------------------------------------
+
+def peer_group_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                       run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Both kinds of peer groups, computed first and then each snapshot replaced whole."""
+    from shelfwatch.plans import pipelines as pl
+    from shelfwatch.schemas import GROUP_COLUMNS
+    mart = new_mart(spark, None)
+    pl.refresh_groups(Inputs(spark, folder), mart, as_of, run_ts)
+    parts = [mart.table(t).select(F.lit(kind).alias("grouping_type"), *GROUP_COLUMNS, LOAD_TS)
+             for kind, t in (("low_expected", "low_expected_groups"), ("invalid_alert", "invalid_alert_groups"))]
+    return parts[0].unionByName(parts[1])
+
+
+def drfe_forecast_request(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                          run_ts: dt.datetime = RUN_TS, retailer: str = "northmart",
+                          client: str = "acmefoods") -> DataFrame:
+    """The request to the external model, written as one JSON line and read back."""
+    mart = new_mart(spark, mark)
+    _, written = st.forecast_request_stage(Inputs(spark, folder), mart, run_ts, retailer, client)
+    return written
+
+
+LOESS_ALERT_RANGE = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+
+
+def loess_branch_alerts(spark: SparkSession, folder: str, start: dt.date = LOESS_ALERT_RANGE[0],
+                        end: dt.date = LOESS_ALERT_RANGE[1], run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The LOESS branch: baselines written first, then lost sales, then shelf alerts, all 'loess'."""
+    from shelfwatch.operators import forecast as fc, versions
+    inputs = Inputs(spark, folder)
+    mart = new_mart(spark, None)
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]))
+    mart.append(fc.loess_baseline(current).select(*K, DATE, "baseline_pos_item_qty",
+                                                  F.lit(LOESS).alias("record_source_cd"),
+                                                  F.lit(run_ts).cast("timestamp").alias(LOAD_TS)),
+                "loess_baseline")
+    dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    work = (dates, run_ts)
+    st.lost_sales_stage(inputs, mart, run_ts, LOESS, work=work)
+    st.shelf_alert_stage(inputs, mart, run_ts, LOESS, work=work)
+    return mart.table("shelf_alerts").filter(F.col("record_source_cd") == LOESS).select(*ALERT_COLUMNS)
