@@ -310,7 +310,9 @@ def loess_branch_alerts(spark: SparkSession, folder: str, start: dt.date = LOESS
     inputs = Inputs(spark, folder)
     mart = new_mart(spark, None)
     current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]))
-    mart.append(fc.loess_baseline(current).select(*K, DATE, "baseline_pos_item_qty",
+    # the alerts of [start, end] read baselines from four days before start on
+    reach = F.col(DATE).between(F.lit(start - dt.timedelta(days=4)), F.lit(end))
+    mart.append(fc.loess_baseline(current).filter(reach).select(*K, DATE, "baseline_pos_item_qty",
                                                   F.lit(LOESS).alias("record_source_cd"),
                                                   F.lit(run_ts).cast("timestamp").alias(LOAD_TS)),
                 "loess_baseline")

@@ -61,6 +61,15 @@ def _freeze(inputs: Inputs, mart: Mart, stage: str, source: str, tenant: str | N
     return (mark, dates, newest), None
 
 
+def _advance(mart: Mart, stage: str, source: str, newest: dt.datetime, run_ts: dt.datetime,
+             tenant: str | None) -> None:
+    """Save the newest consumed load as the stage's mark; a mark never moves backwards."""
+    old = mart.read_mark(stage, source, tenant)
+    if newest is None or (old is not None and old >= newest.astimezone(dt.timezone.utc)):
+        return
+    mart.write_mark(stage, source, newest, run_ts, tenant)
+
+
 def baseline_panel(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]) -> DataFrame:
     """Current sales, prices and the source's baselines on ``dates``."""
     sales = inputs.sales([*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS])
@@ -92,7 +101,7 @@ def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: st
     stored = mart.table("lost_sales").filter(F.col("record_source_cd") == source).filter(F.col(DATE).isin(dates))
     new = inc.new_keys(rows, stored, [*K, DATE]).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp"))
     mart.append(new, "lost_sales")
-    mart.write_mark("lost_sales", source, newest, run_ts, tenant)
+    _advance(mart, "lost_sales", source, newest, run_ts, tenant)
     return StageResult("lost_sales", source, "done", dates)
 
 
@@ -111,7 +120,7 @@ def shelf_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: s
     values = ["alert_message_desc", "on_hand_inventory_qty", "lost_sales_amt"]
     changed = inc.changed_rows(alerts, stored, [*K, DATE], values)
     mart.append(changed.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "shelf_alerts")
-    mart.write_mark("shelf_alerts", source, newest, run_ts, tenant)
+    _advance(mart, "shelf_alerts", source, newest, run_ts, tenant)
     return StageResult("shelf_alerts", source, "done", dates)
 
 
@@ -124,7 +133,7 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
         return StageResult("cleanup_alerts", source, why)
     _, dates, newest = frozen
     if not _has_baselines(inputs, mart, source, dates):
-        mart.write_mark("cleanup_alerts", source, newest, run_ts, tenant)
+        _advance(mart, "cleanup_alerts", source, newest, run_ts, tenant)
         return StageResult("cleanup_alerts", source, f"cleanup_alerts/{source}: no baselines for the pending dates")
     panel = baseline_panel(inputs, mart, source, _window_dates(dates, 21))
     rows = cleanup.inventory_cleanup_alerts(panel, source=source).filter(F.col(DATE).isin(dates))
@@ -133,7 +142,7 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     values = ["alert_message_desc", "alert_type_nm", "on_hand_inventory_qty", "weeks_cover_num", "lost_sales_amt"]
     changed = inc.changed_rows(rows, stored, [*K, DATE], values)
     mart.append(changed.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "cleanup_alerts")
-    mart.write_mark("cleanup_alerts", source, newest, run_ts, tenant)
+    _advance(mart, "cleanup_alerts", source, newest, run_ts, tenant)
     return StageResult("cleanup_alerts", source, "done", dates)
 
 
@@ -164,7 +173,7 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     alerts = low.low_expected_alerts(low.low_expected_outliers(members, multiplier), panel, source)
     mart.replace_partitions(alerts.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "low_expected_alerts",
                             [{"sales_dt": d, "record_source_cd": source} for d in dates])
-    mart.write_mark("low_expected_alerts", source, newest, run_ts, tenant)
+    _advance(mart, "low_expected_alerts", source, newest, run_ts, tenant)
     return StageResult("low_expected_alerts", source, "done", dates)
 
 
@@ -190,7 +199,7 @@ def loess_forecast_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, weeks:
     out = fitted.select(*K, DATE, "baseline_pos_item_qty", F.lit(LOESS).alias("record_source_cd"),
                         F.lit(run_ts).cast("timestamp").alias(LOAD_TS))
     mart.append(out, "loess_baseline")
-    mart.write_mark("loess_baseline", LOESS, newest, run_ts, tenant)
+    _advance(mart, "loess_baseline", LOESS, newest, run_ts, tenant)
     return StageResult("loess_baseline", LOESS, "done", dates)
 
 

@@ -2,8 +2,9 @@
 
 * :func:`run_on_arrival` reads the load audit as a file stream; each
   micro-batch's records are the pending loads of a daily lost-sales and
-  shelf-alert run, which moves the marks.  A replayed batch finds its loads at
-  or below the mark and does nothing.
+  shelf-alert run, which moves the marks forward.  The stream's checkpoint
+  hands each record over once; a batch replayed after a failure finds its
+  rows already stored and adds nothing.
 * :func:`upsert_lost_sales` and :func:`maintain_shelf_alerts` read sales
   versions as a stream in any order.  Each micro-batch appends the versions it
   brings, recomputes only the store-item days they can affect (for alerts, the
@@ -64,10 +65,15 @@ def run_on_arrival(spark: SparkSession, inputs: Inputs, mart: Mart, checkpoint:
              .filter(F.col(LOAD_TS) > F.lit(start_mark)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loads = batch.select(DATE, LOAD_TS)
+        # the batch's own records are its pending loads, in whatever order they arrive;
+        # the stream's checkpoint hands each record over once, and the marks only move forward
+        loads = batch.groupBy(DATE).agg(F.max(LOAD_TS).alias(LOAD_TS)).collect()
+        if not loads:
+            return
+        work = (sorted(r[DATE] for r in loads), max(r[LOAD_TS] for r in loads))
         run_ts = dt.datetime.now(dt.timezone.utc)
-        st.lost_sales_stage(inputs, mart, run_ts, loads=loads)
-        st.shelf_alert_stage(inputs, mart, run_ts, loads=loads)
+        st.lost_sales_stage(inputs, mart, run_ts, work=work)
+        st.shelf_alert_stage(inputs, mart, run_ts, work=work)
 
     _run(audit, handle, checkpoint)
 

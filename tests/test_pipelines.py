@@ -124,8 +124,13 @@ def _shuffled_copy(spark, parts=7):
     for p in order:
         sales.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append") \
             .parquet(f"{folder}/epos_daily.parquet")
-    for t in ("unit_price", "baseline_forecast", "load_audit"):
+    for t in ("unit_price", "baseline_forecast"):
         spark.read.parquet(str(src / f"{t}.parquet")).write.parquet(f"{folder}/{t}.parquet")
+    audit = spark.read.parquet(str(src / "load_audit.parquet")).orderBy("load_ts").withColumn(
+        "_part", F.dayofmonth("load_ts") % 3)
+    for p in range(3):
+        audit.filter(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append") \
+            .parquet(f"{folder}/load_audit.parquet")
     return folder
 
 
@@ -161,3 +166,17 @@ def test_joint_daily_run_equals_separate_tenant_runs(spark):
     for tenant in {k[0] for k in joint}:
         alone = {(tenant, r[0], r[1]): r[2] for r in runs.tenant_daily_run(spark, folder, tenant=tenant).collect()}
         assert {k: v for k, v in joint.items() if k[0] == tenant} == alone
+
+
+def test_audit_arrivals_drive_the_daily_stages(spark):
+    from shelfwatch.streaming.arrival import run_on_arrival
+    folder = _shuffled_copy(spark)
+    inputs = Inputs(spark, folder)
+    start = dt.datetime(2024, 6, 16, tzinfo=UTC)
+    mart = _mart(spark, start)
+    run_on_arrival(spark, inputs, mart, fresh_folder(spark, "audit-ck"), start, max_files=1)
+    cols = ["hub_organization_unit_hk", "hub_retailer_item_hk", "sales_dt", "alert_message_desc",
+            "on_hand_inventory_qty", "lost_sales_amt"]
+    dates = [r[0] for r in inputs.audit().filter(F.col("load_ts") > F.lit(start)).select("sales_dt").distinct().collect()]
+    want = q.shelf_alerts(spark, folder).filter(F.col("sales_dt").isin(dates))
+    assert spark_rows(mart.current("shelf_alerts"), cols) == spark_rows(want, cols)
