@@ -115,3 +115,19 @@ def shelf_alerts(flags: DataFrame, keys: Sequence[str] = K, source: str = SUPPLI
             .select(*keys, DATE, "alert_message_desc", F.lit(OSA_TYPE).alias("alert_type_nm"),
                     "on_hand_inventory_qty", amount.alias("lost_sales_amt"),
                     F.lit(source).alias("record_source_cd")))
+
+
+def weekly_alert_summary(alerts: DataFrame, stores: DataFrame, week_start_day: str = "Saturday") -> DataFrame:
+    """Alerts per store, week and message: how many and the lost sales at stake.
+
+    A follow-up list for field teams: weeks start on ``week_start_day``; the
+    store number comes from the store hub (alerts of unknown stores drop out).
+    """
+    from shelfwatch.functions.columns import week_start
+    return (alerts.join(stores.select("hub_organization_unit_hk", "organization_unit_num"),
+                        "hub_organization_unit_hk")
+            .groupBy("organization_unit_num", week_start(F.col(DATE), week_start_day).alias("wk_strt_date"),
+                     "alert_message_desc")
+            .agg(F.count(F.lit(1)).alias("alert_count"),
+                 F.countDistinct("hub_retailer_item_hk").alias("item_count"),
+                 F.sum("lost_sales_amt").cast("decimal(25,2)").alias("lost_sales_amt")))

@@ -371,3 +371,10 @@ def intervention_sales_window(spark: SparkSession, folder: str, company_id: int
         inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS]))
     return iv.intervention_sales_window(_interventions(inputs, company_id, chain_id), inputs.stores(),
                                         inputs.items(), current)
+
+
+def shelf_alert_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Shelf alerts per store, week and message, with the lost sales at stake."""
+    inputs = Inputs(spark, folder)
+    return shelf.weekly_alert_summary(shelf.shelf_alerts(shelf.shelf_flags(supplied_panel(inputs))),
+                                      inputs.stores())
