@@ -232,5 +232,34 @@ def read_config(spark: SparkSession, path: str, schema: StructType | str | None
     return r.json(path)
 
 
+def settings_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Tenant settings files (one multi-line JSON object each) in the layout of ``tenant_config``.
+
+    Fields: ``retailer``, ``client``, ``countryCode``, ``StatusLOESS``,
+    ``StatusDRFE``, ``recordSourceCode`` and ``groupParameters``; the tenant
+    code is retailer_client_country.  Missing fields stay NULL, and the
+    tenant-parameter resolution fills them with defaults.
+    """
+    raw = read_config(spark, path)
+    cols = set(raw.columns)
+
+    def col(name: str, kind: str = "string"):
+        return (F.col(name) if name in cols else F.lit(None)).cast(kind)
+
+    gp = F.col("groupParameters") if "groupParameters" in cols else F.lit(None)
+    fields = [("percentile_high", "double"), ("percentile_low", "double"), ("minimum_pos", "int"),
+              ("week_number", "int"), ("group_filter_percentile", "double"), ("min_days_ratio", "double"),
+              ("membership_multipler", "double")]
+    sub = {f.name for f in raw.schema["groupParameters"].dataType.fields} if "groupParameters" in cols else set()
+    group = F.struct(*[(gp[n] if n in sub else F.lit(None)).cast(t).alias(n) for n, t in fields])
+    retailer, client, country = col("retailer"), col("client"), F.lower(col("countryCode"))
+    return raw.select(
+        F.concat_ws("_", retailer, client, country).alias("tenant_cd"), retailer.alias("retailer_cd"),
+        client.alias("client_cd"), country.alias("country_cd"), col("companyId", "bigint").alias("company_id"),
+        col("recordSourceCode").alias("record_source_cd"), F.upper(col("StatusLOESS")).alias("status_loess"),
+        F.upper(col("StatusDRFE")).alias("status_drfe"),
+        col("lowExpectedEnabled", "boolean").alias("low_expected_enabled"), group.alias("group_parameters"))
+
+
 def reconcile(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(list(counts), "table_nm STRING, row_count BIGINT")
