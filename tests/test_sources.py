@@ -54,3 +54,13 @@ def test_table_scan_prunes_columns_and_dates(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(sales_dt,2024-06-01)" in plan and "load_ts" not in plan
     assert df.agg(F.min("sales_dt")).collect()[0][0] >= dt.date(2024, 6, 1)
+
+
+def test_mart_setup_lists_tables_and_views(spark):
+    from shelfwatch.plans import runs
+    from shelfwatch.sources.storage import CURRENT_VIEWS, TABLES
+    rows = {r["table_nm"]: r for r in runs.information_mart_setup(spark, str(data_root() / "sf0.001")).collect()}
+    assert set(TABLES) <= set(rows)
+    assert {f"vw_{t}_current" for t in CURRENT_VIEWS} <= set(rows)
+    assert rows["intervention_measurement"]["row_count"] == 0
+    assert rows["lost_sales"]["partition_columns"] == "sales_dt,record_source_cd"
