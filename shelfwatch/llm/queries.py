@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import language, pieces, quality, token_files, toxicity
+from shelfwatch.llm import chat, contamination, language, near_copies, near_vectors, passages, pieces, quality, token_files, toxicity
 from shelfwatch.llm.samples import remainder
 from shelfwatch.sources.storage import fresh_folder
 
@@ -57,3 +57,31 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     ids = _table(spark, folder, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
     return ids.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
                       (pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def first_written_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand in earlier ones."""
+    left = passages.remove_repeated(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document, and the one of each class to keep."""
+    return near_copies.classes(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much of it."""
+    return contamination.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near-duplicates every embedding has, and the group that they form."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Every conversation (conv_id, turn, role, text) as training text, with digests of what is read back from it."""
+    events = conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
+    found = chat.chats(events)
+    return found.select("conv_id", chat.digests(F.col("chat"), F.col("learnt")).alias("found")).select("conv_id", "found.*")
