@@ -26,6 +26,8 @@ from shelfwatch.llm.text import Words, mixed, slices, texts, whole, windows
 
 #: Words in a shingle, and the similarity from which on two texts are near copies.
 K, SIMILARITY = 5, 0.8
+#: Members of a bucket whose pairs are all compared.
+FEW = 32
 #: Pairs at the least similarity share none of the sketches about once in 5,000 times.
 SKETCHES, PICKED = 16, 4
 
@@ -93,8 +95,8 @@ def longest_rise(values: list[int]) -> int:
     return len(ends)
 
 
-def alike(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of texts, the share of common shingles, and of those that a banded alignment matches."""
+def alike(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """For each pair of texts, the share of their shingles that a banded alignment matches."""
     (a, a_first), (b, b_first) = (shingles(Words.of(x)) for x in (left, right))
     pair = np.concatenate([np.repeat(np.arange(len(f) - 1), np.diff(f)) for f in (a_first, b_first)])
     place = np.concatenate([np.arange(len(a)), np.arange(len(b))]) - np.concatenate([a_first[:-1], b_first[:-1]])[pair + (np.arange(len(pair)) >= len(a)) * len(left)]
@@ -115,47 +117,37 @@ def alike(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for i in np.unique(pair[x[falls]]):
         if common[i] >= SIMILARITY * (total[i] - common[i]):
             aligned[i] = longest_rise(place[y[pair[x] == i]].tolist())
-    return common / np.maximum(1, total - common), aligned / np.maximum(1, total - aligned)
+    return aligned / np.maximum(1, total - aligned)
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = texts(batch.column("left")), texts(batch.column("right"))
         for start, stop in slices(left, 1 << 20):
-            common, aligned = alike(left.slice(start, stop - start), right.slice(start, stop - start))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(start, stop - start) for c in ("a", "b")), pa.array(1 - common), pa.array(aligned >= SIMILARITY)], ["a", "b", "distance", "linked"])
+            linked = np.flatnonzero(alike(left.slice(start, stop - start), right.slice(start, stop - start)) >= SIMILARITY)
+            yield batch.select(["a", "b"]).take(pa.array(linked + start))
 
 
 def links(buckets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Verified links (a, b) that hold together all near copies which share a bucket (key, id).
+    """Verified links (a, b) between documents that share a bucket (key, id).
 
-    Not all pairs of a bucket are compared: all members are compared with a few leaders. The
-    share of distinct shingles is a metric, so a member that is near a leader can't be linked
-    with one that is much further away from that leader. Members for which this settles all
-    other comparisons, and the leaders, leave the bucket. The rest goes on with more leaders.
+    In a bucket of at most FEW members all pairs are compared. In a larger one every member is
+    compared with the leader, the member that shares most buckets with others: the text that the
+    others were copied from, if it is there. A copy that is too far from it for a link but near
+    another copy has that one's changes, and so shares smaller buckets with it.
     """
-    buckets = stored(buckets.join(buckets.groupBy("key").count().where("count > 1"), "key").select("key", "id"))
-    suspects = stored(docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select("doc_id", "text"))
-    found, leaders = None, 1
-    while True:
-        sizes = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("low")).where("n > 1")
-        chance = F.pmod(F.xxhash64("id", F.lit(leaders)), F.lit(1_000_000)) / 1e6
-        members = buckets.join(sizes, "key").select("key", "id", ((F.col("id") == F.col("low")) | (chance < leaders / F.col("n"))).alias("leads"))
-        met = (members.join(members.where("leads").select("key", F.col("id").alias("leader")), "key").where("id != leader")
-               .select("key", "id", "leader", "leads", F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")))
-        pairs = (met.select("a", "b").distinct()
-                 .join(suspects.select(F.col("doc_id").alias("b"), F.col("text").alias("right")), "b")
-                 .join(suspects.select(F.col("doc_id").alias("a"), F.col("text").alias("left")), "a"))
-        verified = stored(pairs.select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long, distance double, linked boolean"))
-        new = verified.where("linked").select("a", "b")
-        found = new if found is None else found.union(new)
-        met = met.where("not leads").join(verified, ["a", "b"])
-        apart = met.where("not linked").groupBy("key", "leader").agg(F.min("distance").alias("next"))
-        open_to = (F.col("next").isNotNull() & (F.col("distance") >= F.col("next") - (1 - SIMILARITY) - 1e-9)) | ~F.col("linked")
-        buckets = stored(met.join(apart, ["key", "leader"], "left").groupBy("key", "id").agg(F.min(open_to).alias("open")).where("open").select("key", "id"))
-        leaders *= 4
-        if buckets.isEmpty():
-            return found
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(buckets.join(sizes, "key"))
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    first = members.where(F.col("n") > FEW).join(company, "id").groupBy("key").agg((-F.max(F.struct("company", -F.col("id")))["col2"]).alias("first"))
+    few = members.where(F.col("n") <= FEW).select("key", "id")
+    pairs = (few.join(few.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other")
+             .union(members.join(first, "key").where("id != first").select(F.least("id", "first"), F.greatest("id", "first"))).toDF("a", "b").distinct())
+    pairs = stored(pairs)
+    named = docs.select("doc_id", "text").join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
+    suspects = stored(named)
+    return (pairs.join(suspects.toDF("b", "right"), "b").join(suspects.toDF("a", "left"), "a")
+            .select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long"))
 
 
 def classes(docs: DataFrame) -> DataFrame:
