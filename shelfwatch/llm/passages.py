@@ -29,7 +29,7 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 #: Words in an anchor: an aligned one begins less than PERIOD words into a passage and must end in it.
 ANCHOR = WINDOW - PERIOD + 1
 #: Characters of text in a block, and for each range of hashes.
-BLOCK, RANGE = 4_000_000, 16_000_000
+BLOCK, RANGE = 2_000_000, 16_000_000
 
 _WORDS = pa.schema([("to", pa.int64()), ("block", pa.int64()), ("first", pa.binary()), ("second", pa.binary()), ("doc", pa.binary())])
 _MESSAGE = "to long, block long, first binary, second binary, doc binary"

@@ -21,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.text import Lexicon, Words, slices, stretches, texts, units
+from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, slices, stretches, texts, units
 
+#: Bytes of words with one suffix array. The graph over them takes some two hundred times as much.
+CHUNK_BYTES = 1 << 18
 #: A merge that never comes.
 NEVER = np.int32(1 << 30)
 
@@ -122,10 +124,10 @@ class Pieces:
         return {p: i for i, p in enumerate(self.pieces) if p and not self.bytes_from <= i < self.bytes_from + 256}
 
     @cached_property
-    def sought(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the pieces that a word can hold, and their bytes."""
-        ids = np.array([i for i in self.ids.values() if self.made[i] < NEVER], np.int64)
-        return ids, np.array([self.pieces[i] for i in ids])
+    def sought(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the pieces that a word can hold, in the order of their bytes, the bytes, and what comes after all that begin so."""
+        ids = np.array(sorted((i for i in self.ids.values() if self.made[i] < NEVER), key=self.pieces.__getitem__), np.int64)
+        return ids, np.array([self.pieces[i] for i in ids]), np.array([self.pieces[i] + b"\xff" for i in ids])
 
     def plainly(self, text: bytes) -> list[int]:
         """The ids of a text by the merging procedure itself."""
@@ -159,17 +161,23 @@ class Pieces:
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every place in the text where a piece occurs, and the piece: all ranges of a suffix array."""
-        ids, sought = self.sought
+        ids, sought, after = self.sought
         depth = sought.dtype.itemsize
         padded = np.concatenate([text, np.zeros(depth, np.uint8)])
         suffixes = np.lib.stride_tricks.sliding_window_view(padded, depth)[: len(text)].copy().view(f"S{depth}")[:, 0]
         order = np.argsort(suffixes)
         low = np.searchsorted(suffixes, sought, "left", order)
-        high = np.searchsorted(suffixes, np.array([p + b"\xff" for p in sought.tolist()]), "right", order)
+        high = np.searchsorted(suffixes, after, "right", order)
         return order[stretches(low, high - low)], np.repeat(ids, high - low)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words and how many each has. Only a word's first byte may be white space."""
+        """The ids of all words and how many each has, some words at a time."""
+        chunk = np.cumsum(words.ends - words.starts) // CHUNK_BYTES
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(chunk)) + 1, [len(chunk)]])
+        found = [self._encode(Words(words.data, words.bounds, words.starts[a:b], words.ends[a:b], words.first, words.gap)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         sizes = words.ends - words.starts
         data = words.data[stretches(words.starts, sizes)]
         ends = np.cumsum(sizes)
@@ -227,18 +235,16 @@ def encode(text: Column, pieces: Pieces) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon = Lexicon(pieces.encode)
+        lexicon, mark = Lexicon(pieces.encode, 500_000), pa.scalar(" ", pa.large_string())
         for column in columns:
-            column, out = texts(column), []
-            # The model sees a space before each text, and its own mark for a space as one.
-            column = pc.replace_substring(column, "▁", " ")
-            column = pc.if_else(pc.equal(pc.binary_length(column), 0), column, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, pa.scalar("", pa.large_string())))
-            for start, stop in slices(column):
-                parts = units(Words.of(column.slice(start, stop - start)))
-                found, sizes = lexicon.lookup(parts)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])[parts.first]
-                out.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32))))
-            yield pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            for start, stop in slices(column, LOOKUP_BYTES):
+                # The model sees a space before each text, and its own mark for a space as one.
+                part = pc.replace_substring(texts(column.slice(start, stop - start)), "▁", " ")
+                part = pc.if_else(pc.equal(pc.binary_length(part), 0), part, pc.binary_join_element_wise(mark, part, pa.scalar("", pa.large_string())))
+                words = units(Words.of(part))
+                found, sizes = lexicon.lookup(words)
+                bounds = np.concatenate([[0], np.cumsum(sizes)])[words.first]
+                yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32)))
 
     return ids(text)
 
@@ -246,12 +252,11 @@ def encode(text: Column, pieces: Pieces) -> Column:
 def decode(ids: Column, pieces: Pieces) -> Column:
     """The text of each array of piece ids. A null array gives null; ids of no text, like marks, give nothing."""
 
-    @F.arrow_udf("string")
-    def text(column: pa.Array) -> pa.Array:
-        length = np.array([len(p) for p in pieces.pieces])
-        begins = np.cumsum(length) - length
+    length = np.array([len(p) for p in pieces.pieces])
+    begins = np.cumsum(length) - length
+
+    def joined(column: pa.Array) -> pa.Array:
         table = np.frombuffer(b"".join(pieces.pieces), np.uint8)
-        missing = column.is_null()
         flat = column.flatten().to_numpy(zero_copy_only=False)
         counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
         bounds = np.concatenate([[0], np.cumsum(length[flat])])[np.concatenate([[0], np.cumsum(counts)])]
@@ -259,9 +264,15 @@ def decode(ids: Column, pieces: Pieces) -> Column:
         # The space that the model puts before each text goes.
         kept = np.ones(len(data), bool)
         kept[bounds[:-1][bounds[1:] > bounds[:-1]]] = False
-        size = np.maximum(0, np.diff(bounds) - 1)
-        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(np.maximum(0, np.diff(bounds) - 1))]).astype(np.int64)
         out = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data[kept].tobytes())])
-        return pc.if_else(missing, pa.scalar(None, pa.string()), out.cast(pa.string()))
+        return pc.if_else(column.is_null(), pa.scalar(None, pa.string()), out.cast(pa.string()))
+
+    @F.arrow_udf("string")
+    def text(column: pa.Array) -> pa.Array:
+        # As many rows at a time as have about CHUNK_BYTES ids.
+        sizes = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(sizes)) + 1, [len(sizes)]])
+        return pa.concat_arrays([joined(column.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
     return text(ids)

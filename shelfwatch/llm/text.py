@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at a time; arrays over them take some fifty times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+#: As much for those that look words up in a lexicon, which has a cost of its own each time.
+LOOKUP_BYTES = 2 << 20
 #: ASCII white space: the space and the bytes from tab to carriage return.
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII that is neither a letter nor a digit. Bytes of other scripts are letters.
@@ -36,14 +38,18 @@ def texts(column: pa.Array | pa.ChunkedArray) -> pa.Array:
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about ``limit`` bytes of text each; a longer text has its own range."""
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    """Ranges of rows with about ``limit`` bytes of text each; a longer text has its own range.
+
+    A worker goes on to other tasks, so memory that Arrow no longer needs is given back after the last.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield start, stop
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

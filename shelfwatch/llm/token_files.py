@@ -22,7 +22,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.text import Lexicon, Words, slices, stretches, texts, units
+from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, slices, stretches, texts, units
 
 MARK = b"FRQIDS01"
 #: A file is closed once it has so many ids: what a task holds in memory at most, but for a longer document.
@@ -163,7 +163,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int) -> DataFrame:
 
         for batch in batches:
             column, ids = texts(batch.column("text")), batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for start, stop in slices(column):
+            for start, stop in slices(column, LOOKUP_BYTES):
                 values, counts = encode(column.slice(start, stop - start))
                 ends = np.cumsum(counts)
                 held.append((ids[start:stop], counts + 1, np.insert(values, ends, end)))
