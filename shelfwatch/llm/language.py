@@ -50,6 +50,8 @@ def codewords(count: int) -> np.ndarray:
 def fit(column: pa.Array, labels: np.ndarray, steps: int = 150) -> dict[str, np.ndarray]:
     """Languages, codewords, weights for each bit, and how much each bit counts."""
     names, of = np.unique(labels.astype(str), return_inverse=True)
+    if not len(names):
+        return {"names": names}
     x = np.zeros((len(column), SIZE), np.float32)
     for start, stop in slices(column):
         buckets, bounds = shares(column.slice(start, stop - start))
@@ -57,9 +59,9 @@ def fit(column: pa.Array, labels: np.ndarray, steps: int = 150) -> dict[str, np.
             own = buckets[bounds[i] : bounds[i + 1]]
             x[start + i] = np.bincount(own, minlength=SIZE) / max(1, len(own))
     codes = codewords(len(names))
-    target = codes[of].astype(np.float32) if len(names) else np.zeros((0, codes.shape[1]), np.float32)
+    target = codes[of].astype(np.float32)
     # Each language weighs the same, however many documents it has.
-    weigh = (1 / np.bincount(of, minlength=max(1, len(names)))[of] / max(1, len(names)))[:, None].astype(np.float32)
+    weigh = (1 / np.bincount(of)[of] / len(names))[:, None].astype(np.float32)
     scale = np.sqrt((x * x).mean(0)) + 1e-4
     x /= scale
     w, step, squares = np.zeros((SIZE, codes.shape[1]), np.float32), 0.02, 0.0
@@ -68,7 +70,7 @@ def fit(column: pa.Array, labels: np.ndarray, steps: int = 150) -> dict[str, np.
         g = x.T @ ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - target) * weigh) + 1e-5 * w
         speed, squares = 0.9 * speed + 0.1 * g, 0.99 * squares + 0.01 * g * g
         w -= step * (speed / (1 - 0.9**i)) / (np.sqrt(squares / (1 - 0.99**i)) + 1e-6)
-    right = (((x @ w > 0) == target) * weigh).sum(0) if len(column) else np.ones(codes.shape[1])
+    right = (((x @ w > 0) == target) * weigh).sum(0)
     return {"names": names, "codes": codes.astype(np.float64), "weights": (w / scale[:, None]).astype(np.float32), "trust": np.maximum(0.01, 2 * right - 1).astype(np.float64)}
 
 

@@ -38,7 +38,8 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], dict[str, np
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from shelfwatch.llm.text import texts
 
-        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.string())]))
+        rows = list(batches)
+        table = pa.Table.from_batches(rows, rows[0].schema if rows else pa.schema([("text", pa.string()), ("label", pa.string())]))
         model = fit(texts(table["text"]), table["label"].to_numpy())
         yield pa.RecordBatch.from_pydict({
             "name": list(model), "kind": [a.dtype.str for a in model.values()],
@@ -47,4 +48,6 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], dict[str, np
 
     rows = (sample.select("text", F.col("label").cast("string")).repartition(1).sortWithinPartitions("label", F.xxhash64("text"))
             .mapInArrow(run, "name string, kind string, shape array<long>, data binary").collect())
+    if not rows:  # an empty sample reaches no task
+        return fit(pa.array([], pa.large_string()), np.array([], str))
     return {r["name"]: np.frombuffer(r["data"], r["kind"]).reshape(r["shape"]) for r in rows}
