@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.schemas import CENTS, DATE, ITEM, STORE, SUPPLIED
@@ -56,15 +57,32 @@ def item_percentiles(rows: DataFrame, fractions: Sequence[float], by: Sequence[s
             .select(*by, "n_rows", *[F.col("_p")[i].alias(f"_p{i}") for i in range(len(fractions))]))
 
 
+def exact_item_percentiles(rows: DataFrame, fractions: Sequence[float], by: Sequence[str],
+                           value: str = "pos_item_qty") -> DataFrame:
+    """As ``item_percentiles``, but exact for any number of rows.
+
+    Rows are counted per distinct value first, so a window holds an item's distinct quantities, not its rows.
+    """
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*by)
+    running = (counts.withColumn("_upto", F.sum("_n").over(w.orderBy(value)))
+               .withColumn("n_rows", F.sum("_n").over(w)))
+    # decimal fractions: a double would move the rank of 0.6 x 5 by one
+    rank = [F.ceil(F.lit(Decimal(str(f))) * F.col("n_rows")) for f in fractions]
+    return running.groupBy(*by).agg(
+        F.max("n_rows").alias("n_rows"),
+        *[F.min(F.when(F.col("_upto") >= r, F.col(value))).alias(f"_p{i}") for i, r in enumerate(rank)])
+
+
 def sales_tiers(rows: DataFrame, high: float = 0.8, mid: float = 0.6, minimum: float = 3,
-                by: Sequence[str] = ("grouping_type",), accuracy: int = ACCURACY) -> DataFrame:
+                by: Sequence[str] = ("grouping_type",)) -> DataFrame:
     """Label each row ``top``, ``middle`` or ``slow`` against its item's percentiles.
 
     If the item's mid percentile is under ``minimum`` every row is slow;
     otherwise q <= mid is slow, mid < q <= top middle and q > top top.
     """
     keys = [*by, ITEM]
-    p = (item_percentiles(rows, [mid, high], keys, accuracy=accuracy)
+    p = (exact_item_percentiles(rows, [mid, high], keys)
          .select(*keys, F.col("_p0").cast("double").alias("mid_threshold_qty"),
                  F.col("_p1").cast("double").alias("top_threshold_qty")))
     q = F.col("pos_item_qty").cast("double")
@@ -103,7 +121,7 @@ def peer_groups(rows: DataFrame, weeks: int = 12, high: float = 0.8, mid: float
                 by: Sequence[str] = ("grouping_type",), source: str = SUPPLIED,
                 accuracy: int = ACCURACY) -> DataFrame:
     """Stable peer groups from :func:`grouping_input` rows: one row per kept (series, tier)."""
-    tiers = sales_tiers(rows, high, mid, minimum, by, accuracy)
+    tiers = sales_tiers(rows, high, mid, minimum, by)
     # business keys depend on the store and item, thresholds on the item: carried through the count
     carry = ["organization_unit_num", "retailer_item_id", "mid_threshold_qty", "top_threshold_qty"]
     counts = membership_counts(tiers, weeks, percentile, min_days_ratio, by, accuracy, carry)

@@ -148,9 +148,9 @@ def measure_effects(window: DataFrame, source: str = "drfe") -> DataFrame:
 
 
 def effect_summary(effects: DataFrame) -> DataFrame:
-    """Per intervention: days measured, units and baseline over the window, absolute and relative lift."""
-    units = F.sum("pos_item_qty")
-    base = F.sum(F.when(F.col("pos_item_qty").isNotNull(), F.col("baseline_item_qty")))
+    """Per intervention: days measured, units and baseline over the days that have both, absolute and relative lift."""
+    both = F.col("pos_item_qty").isNotNull() & F.col("baseline_item_qty").isNotNull()
+    units, base = (F.sum(F.when(both, F.col(c))) for c in ("pos_item_qty", "baseline_item_qty"))
     return (effects.groupBy("intervention_id", "callfile_visit_id", *K, "organization_unit_num",
                             "retailer_item_id", "intervention_type", "intervention_group_nm")
             .agg(F.count(F.lit(1)).alias("window_days"),

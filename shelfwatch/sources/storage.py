@@ -145,14 +145,14 @@ class Mart:
         return df.select(*[F.col(c).cast(types[c]).alias(c) for c in self.columns(name)])
 
     def append(self, df: DataFrame, name: str) -> None:
-        """Append rows, one writer per output partition."""
+        """Append rows. A large output partition has several writers, small ones one."""
         parts = TABLES[name][1]
-        self._ordered(df, name).repartition(*parts).write.insertInto(self.full(name))
+        self._ordered(df, name).hint("rebalance", *map(F.col, parts)).write.insertInto(self.full(name))
 
     def replace_partitions(self, df: DataFrame, name: str, processed: Iterable[dict]) -> None:
         """Replace exactly the ``processed`` partitions, including those left without rows."""
         parts = TABLES[name][1]
-        out = self._ordered(df, name).repartition(*parts)
+        out = self._ordered(df, name).hint("rebalance", *map(F.col, parts))
         out.write.option("partitionOverwriteMode", "dynamic").insertInto(self.full(name), overwrite=True)
         present = {tuple(r) for r in df.select(*parts).distinct().collect()}
         cols = [c for c in self.columns(name) if c not in parts]
@@ -172,7 +172,7 @@ class Mart:
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace the whole table (a snapshot such as the peer groups)."""
         parts = TABLES[name][1]
-        (self._ordered(df, name).repartition(*parts).write
+        (self._ordered(df, name).hint("rebalance", *map(F.col, parts)).write
          .option("partitionOverwriteMode", "static").insertInto(self.full(name), overwrite=True))
 
     # Marks -----------------------------------------------------------------------------

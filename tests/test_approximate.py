@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from shelfwatch.plans import queries
 from tests.helpers import data_root
@@ -41,3 +42,12 @@ def test_peer_quartiles(spark):
         assert r.n_members == len(values)
         assert _within(values, r.q1, 0.25) and _within(values, r.q2, 0.5) and _within(values, r.q3, 0.75)
         assert r.q1 <= r.q2 <= r.q3
+
+
+def test_tier_thresholds_are_exact_for_a_large_item(spark):
+    from shelfwatch.operators.groups import exact_item_percentiles
+
+    rows = spark.range(200_003).select(F.lit("i").alias("item"), (F.col("id") * 7 % 200_003).alias("pos_item_qty"))
+    found = exact_item_percentiles(rows, [0.6, 0.8], ["item"]).first()
+    # quantities are 0 to 200,002, so the value at rank r is r - 1
+    assert (found["n_rows"], found["_p0"], found["_p1"]) == (200_003, 120_001, 160_002)
