@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,18 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stored(small.union(lowest).distinct())
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
+
+
+def tied(one: np.ndarray, other: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each of ``ids`` can reach by the links between their places."""
+    one, other = np.concatenate([one, other]), np.concatenate([other, one])
+    order = np.argsort(one, kind="stable")
+    one, other = one[order], other[order]
+    starts = np.flatnonzero(np.append(True, one[1:] != one[:-1])) if len(one) else np.zeros(0, int)
+    lowest = ids.copy()
+    while len(starts):
+        new = np.minimum(lowest[one[starts]], np.minimum.reduceat(lowest[other], starts))
+        if (new == lowest[one[starts]]).all():
+            break
+        lowest[one[starts]] = new
+    return lowest

@@ -18,16 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.components import components, stored
-from shelfwatch.llm.text import Words, mixed, slices, texts, whole, windows
+from shelfwatch.llm.components import components, stored, tied
+from shelfwatch.llm.text import Words, mixed, slices, stretches, texts, whole, windows
 
 #: Words in a shingle, and the similarity from which on two texts are near copies.
 K, SIMILARITY = 5, 0.8
 #: Members of a bucket whose pairs are all compared.
 FEW = 32
+#: Texts and shingles in a block, about, when the rest of a large bucket is compared.
+BLOCK, BLOCK_WORDS = 512, 1 << 19
+#: Shingles that are counted at once.
+_COLUMNS = 4096
 #: Pairs at the least similarity share none of the sketches about once in 5,000 times.
 SKETCHES, PICKED = 16, 4
 
@@ -95,11 +100,11 @@ def longest_rise(values: list[int]) -> int:
     return len(ends)
 
 
-def alike(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """For each pair of texts, the share of their shingles that a banded alignment matches."""
-    (a, a_first), (b, b_first) = (shingles(Words.of(x)) for x in (left, right))
+def alike(a: np.ndarray, a_first: np.ndarray, b: np.ndarray, b_first: np.ndarray) -> np.ndarray:
+    """For each pair of texts, given as shingles, the share of them that a banded alignment matches."""
     pair = np.concatenate([np.repeat(np.arange(len(f) - 1), np.diff(f)) for f in (a_first, b_first)])
-    place = np.concatenate([np.arange(len(a)), np.arange(len(b))]) - np.concatenate([a_first[:-1], b_first[:-1]])[pair + (np.arange(len(pair)) >= len(a)) * len(left)]
+    pairs = len(a_first) - 1
+    place = np.concatenate([np.arange(len(a)), np.arange(len(b))]) - np.concatenate([a_first[:-1], b_first[:-1]])[pair + (np.arange(len(pair)) >= len(a)) * pairs]
     key = mixed(np.concatenate([a, b]) + mixed(pair.astype(np.uint64)))
     order = np.argsort(key, kind="stable")
     both = np.flatnonzero(key[order[1:]] == key[order[:-1]])
@@ -107,12 +112,12 @@ def alike(left: pa.Array, right: pa.Array) -> np.ndarray:
     by_place = np.argsort(x, kind="stable")
     x, y = x[by_place], y[by_place]
     total = np.diff(a_first) + np.diff(b_first)
-    common = np.bincount(pair[x], minlength=len(left))
+    common = np.bincount(pair[x], minlength=pairs)
     # Each step aside from the diagonal costs a shingle, so an alignment that is good enough stays in a band.
     band = (1 - SIMILARITY) / (1 + SIMILARITY) * total
     inside = np.abs(place[x] - place[y]) <= band[pair[x]]
     x, y = x[inside], y[inside]
-    aligned = np.bincount(pair[x], minlength=len(left))
+    aligned = np.bincount(pair[x], minlength=pairs)
     falls = np.flatnonzero((pair[x[1:]] == pair[x[:-1]]) & (place[y[1:]] < place[y[:-1]]))
     for i in np.unique(pair[x[falls]]):
         if common[i] >= SIMILARITY * (total[i] - common[i]):
@@ -124,20 +129,18 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = texts(batch.column("left")), texts(batch.column("right"))
         for start, stop in slices(left, 1 << 20):
-            linked = np.flatnonzero(alike(left.slice(start, stop - start), right.slice(start, stop - start)) >= SIMILARITY)
+            both = [shingles(Words.of(side.slice(start, stop - start))) for side in (left, right)]
+            linked = np.flatnonzero(alike(*both[0], *both[1]) >= SIMILARITY)
             yield batch.select(["a", "b"]).take(pa.array(linked + start))
 
 
-def links(buckets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Verified links (a, b) between documents that share a bucket (key, id).
+def links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Verified links (a, b) between documents that share a bucket (key, id, n), where n is its size.
 
     In a bucket of at most FEW members all pairs are compared. In a larger one every member is
     compared with the leader, the member that shares most buckets with others: the text that the
-    others were copied from, if it is there. A copy that is too far from it for a link but near
-    another copy has that one's changes, and so shares smaller buckets with it.
+    others were copied from, if it is there. ``stray_links`` finds the links that this misses.
     """
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(sizes, "key"))
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
     first = members.where(F.col("n") > FEW).join(company, "id").groupBy("key").agg((-F.max(F.struct("company", -F.col("id")))["col2"]).alias("first"))
     few = members.where(F.col("n") <= FEW).select("key", "id")
@@ -150,6 +153,86 @@ def links(buckets: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long"))
 
 
+def shared(a: np.ndarray, a_first: np.ndarray, b: np.ndarray, b_first: np.ndarray) -> np.ndarray:
+    """How many shingles each text of one side shares with each text of the other."""
+    known, sides = np.intersect1d(a, b), []
+    for values, first in ((a, a_first), (b, b_first)):
+        text, inside = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.isin(values, known)
+        place = np.searchsorted(known, values[inside])
+        order = np.argsort(place, kind="stable")
+        sides.append((len(first) - 1, text[inside][order], place[order]))
+    counts = np.zeros((sides[0][0], sides[1][0]), np.float32)
+    for start in range(0, len(known), _COLUMNS):
+        held = []
+        for size, text, place in sides:
+            here = slice(*np.searchsorted(place, [start, start + _COLUMNS]))
+            held.append(np.zeros((size, _COLUMNS), np.float32))
+            held[-1][text[here], place[here] - start] = 1
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = texts(batch.column("text"))
+        for start, stop in slices(column):
+            values, first = shingles(Words.of(column.slice(start, stop - start)))
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), lists], ["id", "shingles"])
+
+
+def _met(table: pa.Table) -> pa.Table:
+    """Compare a block of strays with a block of their bucket; tie each text to the smallest id that new links lead to."""
+    ids, groups, sides = [], [], []
+    for stray in (True, False):
+        side = table.filter(pa.compute.equal(table["stray"], stray))
+        first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(side["shingles"]).to_numpy())]).astype(np.int64)
+        sides.append((pa.compute.list_flatten(side["shingles"]).to_numpy().astype(np.uint64), first))
+        ids.append(side["id"].to_numpy())
+        groups.append(side["group"].to_numpy())
+    (a, a_first), (b, b_first) = sides
+    a_size, b_size = np.diff(a_first), np.diff(b_first)
+    # An alignment matches at most the common shingles.
+    enough = shared(a, a_first, b, b_first) * (1 + SIMILARITY) >= SIMILARITY * (a_size[:, None] + b_size) - 0.01
+    one, other = np.nonzero(enough & (groups[0][:, None] != groups[1]))
+    linked = np.zeros(len(one), bool)
+    part = np.cumsum(a_size[one] + b_size[other]) >> 21
+    for i in np.unique(part):
+        here = np.flatnonzero(part == i)
+        x, y = one[here], other[here]
+        linked[here] = alike(a[stretches(a_first[x], a_size[x])], np.concatenate([[0], np.cumsum(a_size[x])]),
+                             b[stretches(b_first[y], b_size[y])], np.concatenate([[0], np.cumsum(b_size[y])])) >= SIMILARITY
+    every = np.concatenate(ids)
+    lowest = tied(one[linked], other[linked] + len(ids[0]), every)
+    some = np.flatnonzero(lowest != every)
+    return pa.table({"a": every[some], "b": lowest[some]})
+
+
+def stray_links(members: DataFrame, near: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ties (a, b) by links that comparing the members of large buckets with a leader has missed.
+
+    Members of a bucket that are outside its largest group of ``near`` (id, component) are compared
+    with all members of other groups, block by block.
+    """
+    large = stored(members.where(F.col("n") > FEW).join(near, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group")))
+    main = (large.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
+    mixed_up = large.join(main, "key").select("key", "id", "group", (F.col("group") != F.col("main")).alias("astray"))
+    held = stored(docs.select("doc_id", "text").join(mixed_up.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+                  .mapInArrow(_shingled, "id long, shingles array<long>"))
+    sized = mixed_up.join(held.select("id", F.size("shingles").alias("size")).distinct(), "id")
+    blocks = lambda rows, words: F.ceil(F.greatest(rows / BLOCK, words / BLOCK_WORDS))
+    dealt = sized.groupBy("key").agg(
+        blocks(F.count_if("astray"), F.sum(F.when(F.col("astray"), F.col("size")))).alias("stray_blocks"),
+        blocks(F.count("*"), F.sum("size")).alias("blocks"))
+    rows = mixed_up.join(dealt, "key")
+    all_of = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    strays = rows.where("astray").select("key", "id", "group", F.lit(True).alias("stray"), own("stray_blocks").alias("i"), all_of("blocks").alias("j"))
+    others = rows.select("key", "id", "group", F.lit(False).alias("stray"), all_of("stray_blocks").alias("i"), own("blocks").alias("j"))
+    return strays.union(others).join(held, "id").groupBy("key", "i", "j").applyInArrow(_met, "a long, b long")
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """The class of near copies that each document of ``docs`` (doc_id, text) is in.
 
@@ -162,7 +245,10 @@ def classes(docs: DataFrame) -> DataFrame:
     rows = stored(wordy.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("same")).mapInArrow(_sketched, "doc_id long, same string, sketches array<long>"))
     # Of equal texts one goes on for all.
     firsts = rows.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
-    near = components(links(firsts.select(F.explode("sketches").alias("key"), "id"), docs))
+    buckets = firsts.select(F.explode("sketches").alias("key"), "id")
+    members = stored(buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
+    led = stored(components(links(members, docs)))
+    near = components(led.toDF("a", "b").union(stray_links(members, led, docs)))
     of = (rows.groupBy("same").agg(F.min("doc_id").alias("id")).join(near, "id", "left")
           .select("same", F.coalesce("component", "id").alias("class_id")))
     found = rows.select("doc_id", "same").join(of, "same").select("doc_id", "class_id")

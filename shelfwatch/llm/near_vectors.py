@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.components import components, stored
+from shelfwatch.llm.components import components, stored, tied
 from shelfwatch.llm.text import stretches
 
 #: The least cosine of a link.
@@ -87,21 +87,6 @@ def linked(sought: np.ndarray, vectors: np.ndarray, first: np.ndarray, ties: np.
     return np.concatenate([row + i * _BATCH for i, (row, _) in enumerate(pairs)]), np.concatenate([node for _, node in pairs])
 
 
-def tied(one: np.ndarray, other: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each of ``ids`` can reach by the links between their places."""
-    one, other = np.concatenate([one, other]), np.concatenate([other, one])
-    order = np.argsort(one, kind="stable")
-    one, other = one[order], other[order]
-    starts = np.flatnonzero(np.append(True, one[1:] != one[:-1])) if len(one) else np.zeros(0, int)
-    lowest = ids.copy()
-    while len(starts):
-        new = np.minimum(lowest[one[starts]], np.minimum.reduceat(lowest[other], starts))
-        if (new == lowest[one[starts]]).all():
-            break
-        lowest[one[starts]] = new
-    return lowest
-
-
 def _indexed(table: pa.Table) -> pa.Table:
     """One row for a shard: its vectors, at length 1 and in a random order, and their graph."""
     table = table.sort_by("id")

@@ -55,7 +55,8 @@ def test_passages_are_removed_where_they_stand_earlier(spark, corpus, monkeypatc
     assert all(kept[i] == (text or "") or text is None for i, text in corpus if i in kept)
 
 
-def test_near_copies_are_those_of_a_comparison_of_all_pairs(spark, corpus):
+def classes_of_all_pairs(corpus):
+    """The class of each document, found by comparing all pairs."""
     shingles = {}
     for i, text in corpus:
         words, count = WORD.findall(text or ""), collections.Counter()
@@ -71,11 +72,32 @@ def test_near_copies_are_those_of_a_comparison_of_all_pairs(spark, corpus):
             if (common and common >= 0.8 * len(shingles[i] | shingles[j])) or (text == other and WORD.search(text or "")):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if v == old else v for k, v in group.items()}
+    return group
+
+
+def test_near_copies_are_those_of_a_comparison_of_all_pairs(spark, corpus):
     found = near_copies.classes(table(spark, corpus)).collect()
-    assert {r.doc_id: r.class_id for r in found} == group
+    assert {r.doc_id: r.class_id for r in found} == classes_of_all_pairs(corpus)
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_copies_of_copies_in_large_buckets_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "FEW", 3)
+    monkeypatch.setattr(near_copies, "BLOCK", 8)
+    monkeypatch.setattr(near_copies, "_COLUMNS", 64)
+    source, rows = prose(1, 200).split(), []
+    for branch in range(12):
+        # Each branch changes more and more places, so its last texts are near each other but far from the source.
+        text = list(source)
+        for step in range(6):
+            for at in random.Random(branch * 10 + step).sample(range(200), 2 if step else branch):
+                text[at] = f"new{branch}-{step}-{at}"
+            rows.append((len(rows), " ".join(text)))
+    expected = classes_of_all_pairs(rows)
+    assert 1 < len(set(expected.values())) < len(rows)
+    assert {r.doc_id: r.class_id for r in near_copies.classes(table(spark, rows)).collect()} == expected
+
+
 def test_reordered_items_leak_and_parts_of_items_dont(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = [(1, prose(1, 50) + " " + item.upper().replace(" ", ", ")), (2, "seven eight nine ten eleven twelve x one two three four five six"),
