@@ -278,31 +278,29 @@ def invalid_alert_peer_groups(spark: SparkSession, folder: str, as_of: dt.date =
 
 # Low expected sales ----------------------------------------------------------------
 
-def _members(inputs: Inputs, as_of: dt.date = AS_OF, dates=None) -> tuple[DataFrame, DataFrame]:
-    panel = supplied_panel(inputs, dates)
-    return panel, low.peer_baselines(panel, _groups_of(inputs, "low_expected", as_of))
+def _members(inputs: Inputs, as_of: dt.date = AS_OF, dates=None, carry=()) -> DataFrame:
+    return low.peer_baselines(supplied_panel(inputs, dates), _groups_of(inputs, "low_expected", as_of), carry=carry)
 
 
 def peer_member_baselines(spark: SparkSession, folder: str) -> DataFrame:
     """Supplied baseline and price of every low-expected peer-group member on every priced date."""
-    return _members(Inputs(spark, folder))[1]
+    return _members(Inputs(spark, folder))
 
 
 def approximate_peer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline quartiles per item, peer group and date."""
-    return low.peer_quartiles(_members(Inputs(spark, folder))[1], accuracy=10_000)
+    return low.peer_quartiles(_members(Inputs(spark, folder)), accuracy=10_000)
 
 
 def low_expected_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Members at or under their group's lower quartile fence."""
-    o = low.low_expected_outliers(_members(Inputs(spark, folder))[1])
+    o = low.low_expected_outliers(_members(Inputs(spark, folder)))
     return o.select(*K, "group_nm", DATE, "baseline_pos_item_qty", "q1", "q2", "q3", "lost_sales_amt")
 
 
 def low_expected_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Low-expected-sales alerts for every priced date."""
-    panel, members = _members(Inputs(spark, folder))
-    return low.low_expected_alerts(low.low_expected_outliers(members), panel)
+    return low.low_expected_alerts(low.low_expected_outliers(_members(Inputs(spark, folder), carry=low.STOCK)))
 
 
 # Tenants -----------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.plans import queries as q
 from shelfwatch.plans import stages as st
-from shelfwatch.schemas import ALERT_COLUMNS, CLEANUP_COLUMNS, DATE, K, LOAD_TS, LOESS, \
+from shelfwatch.schemas import ALERT_COLUMNS, CLEANUP_COLUMNS, DATE, GROUP_COLUMNS, K, LOAD_TS, LOESS, \
     LOW_EXPECTED_COLUMNS, LOST_SALES_COLUMNS, SUPPLIED
 from shelfwatch.sources.storage import Mart, fresh_folder
 from shelfwatch.sources.tables import Inputs
@@ -219,24 +219,37 @@ def tenant_daily_run(spark: SparkSession, folder: str, tenant: str = TENANT, mar
 
 
 def all_tenants_peer_group_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Peer groups of every tenant, each with its own window and thresholds."""
+    """Peer groups of every tenant, each with its own window and thresholds, stored and read back."""
     from shelfwatch.plans import pipelines as pl
     inputs = Inputs(spark, folder)
-    return pl.refresh_all_tenant_groups(inputs, inputs.table("tenant_config"), as_of, RUN_TS)
+    mart = new_mart(spark, None)
+    pl.store_groups(mart, pl.refresh_all_tenant_groups(inputs, inputs.table("tenant_config"), as_of), RUN_TS)
+    return _stored_groups(mart, "tenant_cd").drop(LOAD_TS)
 
 
-def all_tenants_daily_run(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
-                          run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
-    """Every configured tenant's daily stages; rows written per tenant, table and source."""
+def _joint_run(spark: SparkSession, folder: str, mark: dt.datetime, run_ts: dt.datetime,
+               as_of: dt.date) -> tuple[Mart, DataFrame]:
     from shelfwatch.plans import pipelines as pl
     inputs = Inputs(spark, folder)
     config = inputs.table("tenant_config")
-    g = pl.refresh_all_tenant_groups(inputs, config, as_of, run_ts).checkpoint(eager=True)
     mart = new_mart(spark, None)
     for s in pl.read_settings(config):
-        st.seed_marks(mart, mark, mark, s.tenant_cd)
-    st.seed_marks(mart, mark, mark)
-    return pl.run_all_tenants_together(spark, inputs, config, mart, run_ts, g)
+        st.seed_marks(mart, mark, mark, s.tenant_cd, s.sources)
+    found = pl.refresh_all_tenant_groups(inputs, config, as_of)
+    return mart, pl.run_all_tenants_together(inputs, config, mart, run_ts, found)
+
+
+def all_tenants_daily_run(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                          run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every configured tenant's daily stages; rows written per tenant, table and source."""
+    return _joint_run(spark, folder, mark, run_ts, as_of)[1]
+
+
+def tenant_daily_run_rows(spark: SparkSession, folder: str, mark: dt.datetime = MARK,
+                          run_ts: dt.datetime = RUN_TS, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every row that the tenants' daily stages write, read back from the tables."""
+    from shelfwatch.plans import pipelines as pl
+    return pl.written_rows(_joint_run(spark, folder, mark, run_ts, as_of)[0], run_ts)
 
 
 # Streams --------------------------------------------------------------------------
@@ -283,10 +296,13 @@ def peer_group_refresh(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
                        run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Both kinds of peer groups, computed first and then each snapshot replaced whole."""
     from shelfwatch.plans import pipelines as pl
-    from shelfwatch.schemas import GROUP_COLUMNS
     mart = new_mart(spark, None)
     pl.refresh_groups(Inputs(spark, folder), mart, as_of, run_ts)
-    parts = [mart.table(t).select(F.lit(kind).alias("grouping_type"), *GROUP_COLUMNS, LOAD_TS)
+    return _stored_groups(mart)
+
+
+def _stored_groups(mart: Mart, *extra: str) -> DataFrame:
+    parts = [mart.table(t).select(*extra, F.lit(kind).alias("grouping_type"), *GROUP_COLUMNS, LOAD_TS)
              for kind, t in (("low_expected", "low_expected_groups"), ("invalid_alert", "invalid_alert_groups"))]
     return parts[0].unionByName(parts[1])
 

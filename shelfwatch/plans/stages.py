@@ -12,6 +12,7 @@ stored version, and low-expected alerts replace the processed dates whole.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -82,13 +83,6 @@ def baseline_panel(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]
     return versions.current_panel(sales, prices, base.select(*K, DATE, "baseline_pos_item_qty", LOAD_TS))
 
 
-def _has_baselines(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]) -> bool:
-    """Whether the source has produced any baseline for the dates (LOESS may not have yet)."""
-    if source != LOESS:
-        return True
-    return not mart.current("loess_baseline").filter(F.col(DATE).isin(dates)).isEmpty()
-
-
 def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                      tenant: str | None = None, loads: DataFrame | None = None,
         work: tuple | None = None) -> StageResult:
@@ -127,14 +121,14 @@ def shelf_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: s
 def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                         tenant: str | None = None, loads: DataFrame | None = None,
         work: tuple | None = None) -> StageResult:
-    """Weeks of cover and stock value for the pending dates; append new or changed rows."""
+    """Weeks of cover and stock value for the pending dates; append new or changed rows.
+
+    Demand is the greater of baseline and units sold, so days without a baseline count their units.
+    """
     frozen, why = _freeze(inputs, mart, "cleanup_alerts", source, tenant, loads, work)
     if frozen is None:
         return StageResult("cleanup_alerts", source, why)
     _, dates, newest = frozen
-    if not _has_baselines(inputs, mart, source, dates):
-        _advance(mart, "cleanup_alerts", source, newest, run_ts, tenant)
-        return StageResult("cleanup_alerts", source, f"cleanup_alerts/{source}: no baselines for the pending dates")
     panel = baseline_panel(inputs, mart, source, _window_dates(dates, 21))
     rows = cleanup.inventory_cleanup_alerts(panel, source=source).filter(F.col(DATE).isin(dates))
     stored = (mart.table("cleanup_alerts").filter(F.col("record_source_cd") == source)
@@ -148,13 +142,14 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
 
 def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                        multiplier: float | DataFrame = 1.0, tenant: str | None = None,
-                       loads: DataFrame | None = None,
-        work: tuple | None = None) -> StageResult:
+                       loads: DataFrame | None = None, work: tuple | None = None,
+                       tenants: Sequence[str] | None = None) -> StageResult:
     """Flag members at or under their peer group's lower fence on the pending dates.
 
     Always compares supplied baselines.  Replaces the processed date partitions.
-    ``multiplier`` is one number, or a table of (store, item, multiplier) for the
-    group members when tenants with different settings share the run.
+    ``multiplier`` is one number, or a table of (tenant_cd, multiplier) when the
+    ``tenants`` with different settings share the run.  Stores are compared
+    with those of their own tenant only.
     """
     groups = mart.table("low_expected_groups")
     if groups.isEmpty():
@@ -164,15 +159,15 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
         return StageResult("low_expected_alerts", source, why)
     _, dates, newest = frozen
     panel = baseline_panel(inputs, mart, SUPPLIED, dates)
-    members = low.peer_baselines(panel, groups)
+    members = low.peer_baselines(panel, groups, ("tenant_cd",), low.STOCK)
     if isinstance(multiplier, DataFrame):
-        # one multiplier per series (a tenant's setting), as a small keyed table
-        members = members.join(multiplier.select(*K, F.col("multiplier").cast("decimal(10,4)").alias("_mult")),
-                               list(K))
+        members = members.join(multiplier.select("tenant_cd", F.col("multiplier").cast("decimal(10,4)").alias("_mult")),
+                               "tenant_cd")
         multiplier = "_mult"
-    alerts = low.low_expected_alerts(low.low_expected_outliers(members, multiplier), panel, source)
+    alerts = low.low_expected_alerts(low.low_expected_outliers(members, multiplier, ("tenant_cd",)), source, ("tenant_cd",))
     mart.replace_partitions(alerts.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "low_expected_alerts",
-                            [{"sales_dt": d, "record_source_cd": source} for d in dates])
+                            [{"tenant_cd": t, "sales_dt": d, "record_source_cd": source}
+                             for t in tenants or [mart.tenant] for d in dates])
     _advance(mart, "low_expected_alerts", source, newest, run_ts, tenant)
     return StageResult("low_expected_alerts", source, "done", dates)
 

@@ -24,10 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType, StructField
 
+from shelfwatch.schemas import ITEM, STORE
+
 MARK_SCHEMA = StructType([StructField("load_ts", TimestampType()), StructField("create_ts", TimestampType())])
 MARK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 K_DDL = "hub_organization_unit_hk STRING, hub_retailer_item_hk STRING"
+#: Every stored row names its tenant.
+TENANT_DDL = "tenant_cd STRING"
 ALERT_DDL = (f"{K_DDL}, load_ts TIMESTAMP, alert_message_desc STRING, alert_type_nm STRING, "
              "on_hand_inventory_qty DECIMAL(15,2), lost_sales_amt DECIMAL(15,2)")
 GROUP_DDL = ("organization_unit_num BIGINT, retailer_item_id STRING, " + K_DDL +
@@ -36,22 +40,23 @@ GROUP_DDL = ("organization_unit_num BIGINT, retailer_item_id STRING, " + K_DDL +
 
 #: Output tables: column DDL (partition columns last) and partition columns.
 TABLES = {
-    "lost_sales": (f"{K_DDL}, load_ts TIMESTAMP, lost_sales_amt DECIMAL(15,2), sales_dt DATE, "
+    "lost_sales": (f"{TENANT_DDL}, {K_DDL}, load_ts TIMESTAMP, lost_sales_amt DECIMAL(15,2), sales_dt DATE, "
                    "record_source_cd STRING", ["sales_dt", "record_source_cd"]),
-    "loess_baseline": (f"{K_DDL}, load_ts TIMESTAMP, record_source_cd STRING, "
+    "loess_baseline": (f"{TENANT_DDL}, {K_DDL}, load_ts TIMESTAMP, record_source_cd STRING, "
                        "baseline_pos_item_qty DECIMAL(15,2), sales_dt DATE", ["sales_dt"]),
-    "shelf_alerts": (f"{ALERT_DDL}, sales_dt DATE, record_source_cd STRING", ["sales_dt", "record_source_cd"]),
-    "cleanup_alerts": (f"{ALERT_DDL}, weeks_cover_num DECIMAL(15,2), sales_dt DATE, record_source_cd STRING",
+    "shelf_alerts": (f"{TENANT_DDL}, {ALERT_DDL}, sales_dt DATE, record_source_cd STRING",
+                     ["sales_dt", "record_source_cd"]),
+    "cleanup_alerts": (f"{TENANT_DDL}, {ALERT_DDL}, weeks_cover_num DECIMAL(15,2), sales_dt DATE, record_source_cd STRING",
                        ["sales_dt", "record_source_cd"]),
     "low_expected_alerts": (f"{ALERT_DDL}, organization_unit_num BIGINT, retailer_item_id STRING, "
-                            "group_nm STRING, sales_dt DATE, record_source_cd STRING",
-                            ["sales_dt", "record_source_cd"]),
-    "low_expected_groups": (f"{GROUP_DDL}, record_source_code STRING, group_nm STRING",
+                            f"group_nm STRING, {TENANT_DDL}, sales_dt DATE, record_source_cd STRING",
+                            ["tenant_cd", "sales_dt", "record_source_cd"]),
+    "low_expected_groups": (f"{TENANT_DDL}, {GROUP_DDL}, record_source_code STRING, group_nm STRING",
                             ["record_source_code", "group_nm"]),
-    "invalid_alert_groups": (f"{GROUP_DDL}, record_source_code STRING, group_nm STRING",
+    "invalid_alert_groups": (f"{TENANT_DDL}, {GROUP_DDL}, record_source_code STRING, group_nm STRING",
                              ["record_source_code", "group_nm"]),
     "intervention_measurement": (
-        f"{K_DDL}, load_ts TIMESTAMP, retailer_item_id STRING, organization_unit_num BIGINT, "
+        f"{TENANT_DDL}, {K_DDL}, load_ts TIMESTAMP, retailer_item_id STRING, organization_unit_num BIGINT, "
         "callfile_visit_id BIGINT, intervention_id BIGINT, intervention_type STRING, intervention_group_nm STRING, "
         "pos_item_qty DECIMAL(15,2), baseline_item_qty DECIMAL(15,2), expected_item_qty DECIMAL(15,2), "
         "intervention_effect FLOAT, qintervention_effect FLOAT, diff_day INT, sales_dt DATE, "
@@ -101,13 +106,23 @@ def _names(ddl: str) -> list[str]:
 
 
 class Mart:
-    """A tenant's output tables, registered as ``<database>.<table>`` over folders under ``root``."""
+    """Output tables of one or all tenants, registered as ``<database>.<table>`` over folders under ``root``.
+
+    Rows are written for ``tenant``, or, when ``series`` gives the tenants of the stores and of
+    the items, for the tenant that has both.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, tenant: str = "all",
+                 series: tuple[DataFrame, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tenant, self.series = tenant, series
         self.database = database or "mart_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:16]
 
+    def for_tenants(self, store_tenants: DataFrame, item_tenants: DataFrame) -> "Mart":
+        """The same tables, with every written row tagged with the tenant of its store and item."""
+        return Mart(self.spark, self.root, self.database, series=(store_tenants, item_tenants))
+
     # Setup -----------------------------------------------------------------------
     def create(self) -> "Mart":
         """Create the typed tables and current-state views, re-registering existing partitions."""
@@ -139,7 +154,16 @@ class Mart:
         return self.spark.table(f"{self.database}.vw_{name}_current")
 
     # Writes ------------------------------------------------------------------------
+    def _tagged(self, df: DataFrame) -> DataFrame:
+        if "tenant_cd" in df.columns:
+            return df
+        if self.series is None:
+            return df.withColumn("tenant_cd", F.lit(self.tenant))
+        stores, items = self.series
+        return df.join(stores, STORE).join(items, [ITEM, "tenant_cd"])
+
     def _ordered(self, df: DataFrame, name: str) -> DataFrame:
+        df = self._tagged(df)
         ddl = TABLES[name][0]
         types = dict(zip(_names(ddl), [p.strip().split(None, 1)[1] for p in re.split(r",(?![^()]*\))", ddl)]))
         return df.select(*[F.col(c).cast(types[c]).alias(c) for c in self.columns(name)])
@@ -150,19 +174,25 @@ class Mart:
         self._ordered(df, name).hint("rebalance", *map(F.col, parts)).write.insertInto(self.full(name))
 
     def replace_partitions(self, df: DataFrame, name: str, processed: Iterable[dict]) -> None:
-        """Replace exactly the ``processed`` partitions, including those left without rows."""
+        """Replace exactly the ``processed`` partitions, including those left without rows.
+
+        Partitions of an earlier run are listed first, so only a repeated run has any to empty.
+        """
         parts = TABLES[name][1]
-        out = self._ordered(df, name).hint("rebalance", *map(F.col, parts))
-        out.write.option("partitionOverwriteMode", "dynamic").insertInto(self.full(name), overwrite=True)
-        present = {tuple(r) for r in df.select(*parts).distinct().collect()}
-        cols = [c for c in self.columns(name) if c not in parts]
-        for spec in processed:
-            if tuple(spec[p] for p in parts) in present:
-                continue
-            where = ", ".join(f"{p} = '{spec[p]}'" for p in parts)
-            select = ", ".join(f"CAST(NULL AS {self._type(name, c)})" for c in cols)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.full(name)} PARTITION ({where}) "
-                           f"SELECT {select} WHERE false")
+        specs = {tuple({"tenant_cd": self.tenant, **spec}[p] for p in parts) for spec in processed}
+        dates = sorted({spec[parts.index("sales_dt")] for spec in specs})
+        held = self.table(name).filter(F.col("sales_dt").isin(dates)).select(*parts).distinct().collect()
+        old = specs & {tuple(r) for r in held}
+        out = self._ordered(df, name)
+        (out.hint("rebalance", *map(F.col, parts)).write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(self.full(name), overwrite=True))
+        if not old:
+            return
+        present = {tuple(r) for r in out.select(*parts).distinct().collect()}
+        select = ", ".join(f"CAST(NULL AS {self._type(name, c)})" for c in self.columns(name) if c not in parts)
+        for spec in old - present:
+            where = ", ".join(f"{p} = '{v}'" for p, v in zip(parts, spec))
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.full(name)} PARTITION ({where}) SELECT {select} WHERE false")
 
     def _type(self, name: str, column: str) -> str:
         ddl = TABLES[name][0]

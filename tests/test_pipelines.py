@@ -92,10 +92,12 @@ def test_backfill_twice_adds_nothing(spark):
     start, end = dt.date(2024, 6, 10), dt.date(2024, 6, 30)
     pl.run_initial(inputs, mart, start, end, RUN)
     counts = {t: mart.table(t).count() for t in ("lost_sales", "shelf_alerts", "cleanup_alerts",
-                                                 "low_expected_alerts")}
+                                                 "low_expected_alerts", "loess_baseline")}
     pl.run_initial(inputs, mart, start, end, RUN + dt.timedelta(hours=2))
     assert {t: mart.table(t).count() for t in counts} == counts
     assert mart.read_mark("lost_sales", "drfe") is not None
+    # forecasts reach a week beyond the range
+    assert mart.table("loess_baseline").agg(F.max("sales_dt")).first()[0] == end + dt.timedelta(days=7)
 
 
 def test_daily_runs_equal_one_backfill(spark):
@@ -151,10 +153,10 @@ def test_streams_converge_to_the_batch_result(spark):
 def test_all_tenants_equal_separate_runs(spark):
     inputs = _inputs(spark, "sf0.01")
     config = inputs.table("tenant_config")
-    together = pl.refresh_all_tenant_groups(inputs, config, dt.date(2024, 6, 30), RUN)
+    together = pl.refresh_all_tenant_groups(inputs, config, dt.date(2024, 6, 30))
     for s in pl.read_settings(config):
         alone = pl.refresh_all_tenant_groups(inputs, config.filter(F.col("tenant_cd") == s.tenant_cd),
-                                             dt.date(2024, 6, 30), RUN)
+                                             dt.date(2024, 6, 30))
         assert spark_rows(together.filter(F.col("tenant_cd") == s.tenant_cd)) == spark_rows(alone)
 
 
@@ -168,6 +170,22 @@ def test_joint_daily_run_equals_separate_tenant_runs(spark):
         assert {k: v for k, v in joint.items() if k[0] == tenant} == alone
 
 
+def test_tenants_with_different_marks_keep_each_others_rows(spark):
+    inputs = _inputs(spark, "sf0.01")
+    config, found = inputs.table("tenant_config"), {}
+    groups = pl.refresh_all_tenant_groups(inputs, config, dt.date(2024, 6, 30)).checkpoint()
+    for apart in (0, 1):
+        mart = _mart(spark, None)
+        for i, s in enumerate(pl.read_settings(config)):
+            mark = MARK + dt.timedelta(hours=apart * i)  # no load falls between these marks
+            st.seed_marks(mart, mark, mark, s.tenant_cd, s.sources)
+        pl.run_all_tenants_together(inputs, config, mart, RUN, groups)
+        found[apart] = spark_rows(pl.written_rows(mart, RUN))
+        marks = {mart.read_mark("forecast_request", "drfe", s.tenant_cd) for s in pl.read_settings(config) if s.drfe_on}
+        assert marks == {inputs.audit().agg(F.max("load_ts")).first()[0].astimezone(UTC).replace(microsecond=0)}
+    assert found[0] == found[1]
+
+
 def test_audit_arrivals_drive_the_daily_stages(spark):
     from shelfwatch.streaming.arrival import run_on_arrival
     folder = _shuffled_copy(spark)
