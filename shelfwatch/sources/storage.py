@@ -184,8 +184,7 @@ class Mart:
         held = self.table(name).filter(F.col("sales_dt").isin(dates)).select(*parts).distinct().collect()
         old = specs & {tuple(r) for r in held}
         out = self._ordered(df, name)
-        (out.hint("rebalance", *map(F.col, parts)).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.full(name), overwrite=True))
+        self._overwrite(out, name, "dynamic")
         if not old:
             return
         present = {tuple(r) for r in out.select(*parts).distinct().collect()}
@@ -201,9 +200,18 @@ class Mart:
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace the whole table (a snapshot such as the peer groups)."""
-        parts = TABLES[name][1]
-        (self._ordered(df, name).hint("rebalance", *map(F.col, parts)).write
-         .option("partitionOverwriteMode", "static").insertInto(self.full(name), overwrite=True))
+        self._overwrite(self._ordered(df, name), name, "static")
+
+    def _overwrite(self, df: DataFrame, name: str, mode: str) -> None:
+        """Overwrite the partitions that ``df`` has (``dynamic``) or the whole table (``static``)."""
+        # insertInto takes the mode from the session only, not from the writer's options
+        conf, key = self.spark.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key)
+        conf.set(key, mode)
+        try:
+            df.hint("rebalance", *map(F.col, TABLES[name][1])).write.insertInto(self.full(name), overwrite=True)
+        finally:
+            conf.set(key, before)
 
     # Marks -----------------------------------------------------------------------------
     def mark_path(self, stage: str, source: str, tenant: str | None = None) -> str:

@@ -82,9 +82,12 @@ def test_low_expected_replaces_processed_partitions(spark):
     assert mart.table("low_expected_alerts").count() == n
     # an empty processed date is emptied too
     some_day = mart.table("low_expected_alerts").select("sales_dt").first()[0]
+    others = mart.table("low_expected_alerts").filter(F.col("sales_dt") != some_day).count()
+    assert others > 0
     empty = spark.createDataFrame([], mart.table("low_expected_alerts").schema)
     mart.replace_partitions(empty, "low_expected_alerts", [{"sales_dt": some_day, "record_source_cd": "drfe"}])
-    assert mart.table("low_expected_alerts").filter(F.col("sales_dt") == some_day).count() == 0
+    left = mart.table("low_expected_alerts")
+    assert left.filter(F.col("sales_dt") == some_day).count() == 0 and left.count() == others
 
 
 def test_backfill_twice_adds_nothing(spark):
