@@ -20,6 +20,7 @@ One alert per (series, day): phantom before voids before slow sales.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -131,3 +132,20 @@ def weekly_alert_summary(alerts: DataFrame, stores: DataFrame, week_start_day: s
             .agg(F.count(F.lit(1)).alias("alert_count"),
                  F.countDistinct("hub_retailer_item_hk").alias("item_count"),
                  F.sum("lost_sales_amt").cast("decimal(25,2)").alias("lost_sales_amt")))
+
+
+def alert_episodes(alerts: DataFrame, newest: dt.date | None, keys: Sequence[str] = K) -> DataFrame:
+    """Empty-shelf cases: runs of phantom-inventory and void alerts of a series on consecutive days.
+
+    A day without such an alert ends a case; slow-sales alerts don't count. The message is that
+    of the last day. A case is open when it lasts until ``newest``, the newest sales date.
+    """
+    w = Window.partitionBy(*keys).orderBy(DATE)
+    return (alerts.filter(F.col("alert_message_desc").isin(PHANTOM_MSG, VOIDS_MSG))
+            .withColumn("_run", F.date_sub(F.col(DATE), F.row_number().over(w)))
+            .groupBy(*keys, "_run")
+            .agg(F.min(DATE).alias("start_dt"), F.max(DATE).alias("end_dt"), F.count(F.lit(1)).cast("int").alias("day_num"),
+                 F.max_by("alert_message_desc", DATE).alias("alert_message_desc"),
+                 F.sum("lost_sales_amt").cast("decimal(25,2)").alias("lost_sales_amt"))
+            .drop("_run")
+            .withColumn("is_open", true_or_false(F.col("end_dt") == F.lit(newest).cast("date"))))

@@ -376,3 +376,44 @@ def shelf_alert_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return shelf.weekly_alert_summary(shelf.shelf_alerts(shelf.shelf_flags(supplied_panel(inputs))),
                                       inputs.stores())
+
+
+def shelf_alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty-shelf cases of consecutive phantom-inventory and void alerts, for field teams to work through."""
+    inputs = Inputs(spark, folder)
+    newest = inputs.sales([DATE]).agg(F.max(DATE)).first()[0]
+    return shelf.alert_episodes(shelf.shelf_alerts(shelf.shelf_flags(supplied_panel(inputs))), newest)
+
+
+# Choice of a baseline source ------------------------------------------------------------
+
+#: Sales dates on which the baseline sources are compared.
+BACKTEST = (dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+
+
+def baseline_source_backtest(spark: SparkSession, folder: str, start: dt.date = BACKTEST[0],
+                             end: dt.date = BACKTEST[1]) -> DataFrame:
+    """Both baseline sources against actual sales per tenant and item, to choose the source to switch on."""
+    inputs = Inputs(spark, folder)
+    panel = versions.current_panel(
+        inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS], (start - dt.timedelta(days=84), end)), None,
+        inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS], (start, end)))
+    none = F.lit(None).cast("decimal(15,2)")
+    supplied = panel.select(*K, DATE, "pos_item_qty", F.col("baseline_pos_item_qty").alias(SUPPLIED), none.alias(LOESS))
+    fitted = fc.loess_baseline(panel, end=end).select(*K, DATE, none.alias("pos_item_qty"), none.alias(SUPPLIED),
+                                                      F.col("baseline_pos_item_qty").alias(LOESS))
+    days = (supplied.unionByName(fitted).filter(F.col(DATE) >= F.lit(start)).groupBy(*K, DATE)
+            .agg(*(F.max(c).alias(c) for c in ("pos_item_qty", SUPPLIED, LOESS))))
+    of_tenants = tenants.tenant_series(inputs.table("tenant_config"), inputs.stores(), inputs.items())
+    return fc.baseline_errors(tenants.tag_tenants(days, *of_tenants), (SUPPLIED, LOESS), ("tenant_cd", ITEM))
+
+
+# Reports on a retailer's own calendar ------------------------------------------------------
+
+def monthly_sales_report(spark: SparkSession, folder: str, calendar_path: str, first_month: int, last_month: int) -> DataFrame:
+    """Monthly sales beside last year's, with the weeks and months of the calendar file at ``calendar_path``."""
+    inputs = Inputs(spark, folder)
+    report = calendar.report_days(calendar.read_retail_calendar(spark, calendar_path), first_month, last_month)
+    reach = report.agg(F.min(DATE), F.max(DATE)).first()
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", "pos_amt", LOAD_TS], tuple(reach)))
+    return calendar.monthly_sales(current, inputs.stores(), inputs.items(), report)

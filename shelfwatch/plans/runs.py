@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import interventions as iv
 from shelfwatch.plans import queries as q
 from shelfwatch.plans import stages as st
 from shelfwatch.schemas import ALERT_COLUMNS, CLEANUP_COLUMNS, DATE, GROUP_COLUMNS, K, LOAD_TS, LOESS, \
@@ -282,12 +283,26 @@ def intervention_effect_measurement(spark: SparkSession, folder: str, run_ts: dt
     The daily measurements fill the mart's measurement table; the result is the
     per-intervention summary read back from it.
     """
-    from shelfwatch.operators import interventions as iv
-    window = q.intervention_sales_window(spark, folder)
+    return iv.effect_summary(_measured(spark, folder, run_ts))
+
+
+def _measured(spark: SparkSession, folder: str, run_ts: dt.datetime) -> DataFrame:
+    """The daily measurements of all interventions, written to a mart and read back."""
     mart = new_mart(spark, None)
-    mart.append(iv.measure_effects(window).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")),
+    mart.append(iv.measure_effects(q.intervention_sales_window(spark, folder)).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")),
                 "intervention_measurement")
-    return iv.effect_summary(mart.table("intervention_measurement"))
+    return mart.table("intervention_measurement")
+
+
+def intervention_effect_summary(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Units sold over each intervention's effect window against the supplied baseline, absolute and relative."""
+    found = iv.effect_summary(_measured(spark, folder, run_ts))
+    return found.select(
+        F.col("intervention_id").alias("InterventionId"), F.col("callfile_visit_id").alias("CallfileVisitId"), *K,
+        "intervention_type", "intervention_group_nm", F.col("window_days").cast("int").alias("window_day_num"),
+        F.col("measured_days").cast("int").alias("counted_day_num"), "pos_item_qty", "baseline_item_qty",
+        F.col("intervention_effect").cast("decimal(25,2)").alias("intervention_effect_qty"),
+        F.col("qintervention_effect").alias("intervention_effect_ratio"))
 
 
 # Jobs whose result is what they wrote -------------------------------------------------
