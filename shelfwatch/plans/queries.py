@@ -18,6 +18,7 @@ from shelfwatch.operators import calendar, cleanup, forecast as fc, groups, incr
 from shelfwatch.operators import interventions as iv
 from shelfwatch.operators import lost_sales as lost, low_expected as low, shelf, tenants, versions
 from shelfwatch.schemas import DATE, ITEM, K, LOAD_TS, LOESS, SUPPLIED
+from shelfwatch.sources.storage import work_root
 from shelfwatch.sources.tables import Inputs
 
 
@@ -364,11 +365,17 @@ def intervention_sales_window(spark: SparkSession, folder: str, company_id: int
                               chain_id: int = CHAIN_ID) -> DataFrame:
     """Daily units and supplied baseline of the visited store-item over each effect window."""
     inputs = Inputs(spark, folder)
+    work_root(spark)  # sets a checkpoint folder on a local master that has none
+    found = _interventions(inputs, company_id, chain_id).checkpoint()
+    # only the items and dates of the interventions are read from the facts
+    reach = found.agg(F.min(F.date_add("InterventionDate", F.least("day_start", "day_end"))),
+                      F.max(F.date_add("InterventionDate", F.greatest("day_start", "day_end")))).first()
+    items = inputs.items().join(found.select(F.col("RefExternal").alias("retailer_item_id")), "retailer_item_id", "left_semi")
+    facts = Inputs(spark, folder, items=items)
     current = versions.current_panel(
-        inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]), None,
-        inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS]))
-    return iv.intervention_sales_window(_interventions(inputs, company_id, chain_id), inputs.stores(),
-                                        inputs.items(), current)
+        facts.sales([*K, DATE, "pos_item_qty", LOAD_TS], tuple(reach)), None,
+        facts.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS], tuple(reach)))
+    return iv.intervention_sales_window(found, inputs.stores(), inputs.items(), current)
 
 
 def shelf_alert_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
