@@ -1,20 +1,21 @@
 """Near-duplicate documents by order MinHash.
 
-A document is the sequence of its K-word shingles, each labelled with how often it occurred
-before, so that all are distinct. For each of SKETCHES hash functions the PICKED shingles with
-the smallest hashes are taken and hashed together in the order in which the text has them. Two
-texts that differ by few edits agree in most sketches; texts with the same shingles in another
-order don't.
-
-Documents that share a sketch are candidates. They are verified by a banded alignment of their
-shingles: the longest run of common shingles in the same order, as a share of all shingles of
-both, must be at least SIMILARITY.
+A document is the sequence of its K-word shingles. For the sketches each is labelled with how
+often it occurred before, so that all are distinct. For each of SKETCHES hash functions the PICKED
+shingles with the smallest hashes are taken and hashed together in the order in which the text has
+them. Two texts that differ by few edits agree in most sketches; texts with the same shingles in
+another order don't.
+
+Documents that share a sketch are candidates. They are verified by an alignment of their shingles
+without labels: the longest run of common shingles in the same order, as a share of all shingles
+of both, must be at least SIMILARITY.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +34,28 @@ FEW = 32
 BLOCK, BLOCK_WORDS = 512, 1 << 19
 #: Shingles that are counted at once.
 _COLUMNS = 4096
+#: Shingles of one text that are aligned at once with all of another.
+_BITS = 1 << 14
 #: Pairs at the least similarity share none of the sketches about once in 5,000 times.
 SKETCHES, PICKED = 16, 4
 
 
-def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The labelled shingles of all texts in order, and where each text's start."""
-    inside = whole(words.first, K)
-    values = windows(words.hashes(), K)[inside]
-    first = np.concatenate([[0], np.cumsum(inside)])[np.minimum(words.first, len(inside))]
+class Shingles(NamedTuple):
+    """The shingles of some texts in order, the same labelled with their occurrence, and where each text's start."""
+
+    plain: np.ndarray
+    labelled: np.ndarray
+    first: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> "Shingles":
+        """Those of the chosen texts, in that order."""
+        sizes = np.diff(self.first)[chosen]
+        at = stretches(self.first[chosen], sizes)
+        return Shingles(self.plain[at], self.labelled[at], np.concatenate([[0], np.cumsum(sizes)]))
+
+
+def labelled(values: np.ndarray, first: np.ndarray) -> Shingles:
+    """Label each shingle with how often its text had it before."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     order = np.argsort(mixed(values + text.astype(np.uint64)), kind="stable")
     new = np.ones(len(order), bool)
@@ -49,7 +63,14 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(new)
     before = np.zeros(len(order), np.uint64)
     before[order] = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
-    return mixed(values + before * np.uint64(0x9E3779B97F4A7C15)), first
+    return Shingles(values, mixed(values + before * np.uint64(0x9E3779B97F4A7C15)), first)
+
+
+def shingles(words: Words) -> Shingles:
+    """The shingles of all texts."""
+    inside = whole(words.first, K)
+    first = np.concatenate([[0], np.cumsum(inside)])[np.minimum(words.first, len(inside))]
+    return labelled(windows(words.hashes(), K)[inside], first)
 
 
 def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -84,7 +105,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = texts(batch.column("text"))
         for start, stop in slices(column):
-            values, first = shingles(Words.of(column.slice(start, stop - start)))
+            _, values, first = shingles(Words.of(column.slice(start, stop - start)))
             found = sketches(values, first).astype(np.int64)
             some = np.diff(first) > 0
             flat = pa.ListArray.from_arrays(pa.array((np.concatenate([[0], np.cumsum(some)]) * SKETCHES).astype(np.int32)), pa.array(found[some].ravel()))
@@ -100,28 +121,55 @@ def longest_rise(values: list[int]) -> int:
     return len(ends)
 
 
-def alike(a: np.ndarray, a_first: np.ndarray, b: np.ndarray, b_first: np.ndarray) -> np.ndarray:
-    """For each pair of texts, given as shingles, the share of them that a banded alignment matches."""
-    pair = np.concatenate([np.repeat(np.arange(len(f) - 1), np.diff(f)) for f in (a_first, b_first)])
-    pairs = len(a_first) - 1
-    place = np.concatenate([np.arange(len(a)), np.arange(len(b))]) - np.concatenate([a_first[:-1], b_first[:-1]])[pair + (np.arange(len(pair)) >= len(a)) * pairs]
-    key = mixed(np.concatenate([a, b]) + mixed(pair.astype(np.uint64)))
+def longest_common(a: np.ndarray, b: np.ndarray) -> int:
+    """The length of the longest common subsequence.
+
+    Each bit of a number stands for a place in ``a``; it is cleared where the length grows. One
+    addition for each value of ``b`` brings all bits up to date.
+    """
+    a, b = a[np.isin(a, b)].tolist(), b[np.isin(b, a)].tolist()
+    total, carried = 0, [0] * len(b)
+    for start in range(0, len(a), _BITS):
+        part = a[start : start + _BITS]
+        places: dict[int, int] = {}
+        for i, value in enumerate(part):
+            places[value] = places.get(value, 0) | 1 << i
+        every = bits = (1 << len(part)) - 1
+        for j, value in enumerate(b):
+            equal = bits & places.get(value, 0)
+            grown = bits + equal + carried[j]
+            carried[j] = grown >> len(part)
+            bits = grown & every | bits - equal
+        total += len(part) - bits.bit_count()
+    return total
+
+
+def alike(a: Shingles, b: Shingles) -> np.ndarray:
+    """For each pair of texts, the share of their shingles that an alignment matches.
+
+    The alignment is the longest one wherever that decides whether the share reaches SIMILARITY.
+    """
+    pair = np.concatenate([np.repeat(np.arange(len(s.first) - 1), np.diff(s.first)) for s in (a, b)])
+    pairs, size = len(a.first) - 1, len(a.plain)
+    place = np.concatenate([np.arange(size), np.arange(len(b.plain))]) - np.concatenate([a.first[:-1], b.first[:-1]])[pair + (np.arange(len(pair)) >= size) * pairs]
+    key = mixed(np.concatenate([a.labelled, b.labelled]) + mixed(pair.astype(np.uint64)))
     order = np.argsort(key, kind="stable")
     both = np.flatnonzero(key[order[1:]] == key[order[:-1]])
     x, y = order[both], order[both + 1]
     by_place = np.argsort(x, kind="stable")
     x, y = x[by_place], y[by_place]
-    total = np.diff(a_first) + np.diff(b_first)
-    common = np.bincount(pair[x], minlength=pairs)
-    # Each step aside from the diagonal costs a shingle, so an alignment that is good enough stays in a band.
-    band = (1 - SIMILARITY) / (1 + SIMILARITY) * total
-    inside = np.abs(place[x] - place[y]) <= band[pair[x]]
-    x, y = x[inside], y[inside]
+    total = np.diff(a.first) + np.diff(b.first)
+    # No alignment matches more than the common labelled shingles, and all of them if they are in the same order.
     aligned = np.bincount(pair[x], minlength=pairs)
+    enough = aligned >= SIMILARITY * (total - aligned)
     falls = np.flatnonzero((pair[x[1:]] == pair[x[:-1]]) & (place[y[1:]] < place[y[:-1]]))
+    starts = np.searchsorted(pair[x], np.arange(pairs + 1))
     for i in np.unique(pair[x[falls]]):
-        if common[i] >= SIMILARITY * (total[i] - common[i]):
-            aligned[i] = longest_rise(place[y[pair[x] == i]].tolist())
+        if enough[i]:
+            aligned[i] = longest_rise(place[y[starts[i] : starts[i + 1]]].tolist())
+            if aligned[i] < SIMILARITY * (total[i] - aligned[i]):
+                # After an edit a repeated shingle can match another occurrence than the one with its label.
+                aligned[i] = longest_common(a.plain[a.first[i] : a.first[i + 1]], b.plain[b.first[i] : b.first[i + 1]])
     return aligned / np.maximum(1, total - aligned)
 
 
@@ -130,7 +178,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = texts(batch.column("left")), texts(batch.column("right"))
         for start, stop in slices(left, 1 << 20):
             both = [shingles(Words.of(side.slice(start, stop - start))) for side in (left, right)]
-            linked = np.flatnonzero(alike(*both[0], *both[1]) >= SIMILARITY)
+            linked = np.flatnonzero(alike(*both) >= SIMILARITY)
             yield batch.select(["a", "b"]).take(pa.array(linked + start))
 
 
@@ -153,10 +201,10 @@ def links(members: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long"))
 
 
-def shared(a: np.ndarray, a_first: np.ndarray, b: np.ndarray, b_first: np.ndarray) -> np.ndarray:
-    """How many shingles each text of one side shares with each text of the other."""
-    known, sides = np.intersect1d(a, b), []
-    for values, first in ((a, a_first), (b, b_first)):
+def shared(a: Shingles, b: Shingles) -> np.ndarray:
+    """How many labelled shingles each text of one side shares with each text of the other."""
+    known, sides = np.intersect1d(a.labelled, b.labelled), []
+    for _, values, first in (a, b):
         text, inside = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.isin(values, known)
         place = np.searchsorted(known, values[inside])
         order = np.argsort(place, kind="stable")
@@ -176,7 +224,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = texts(batch.column("text"))
         for start, stop in slices(column):
-            values, first = shingles(Words.of(column.slice(start, stop - start)))
+            values, _, first = shingles(Words.of(column.slice(start, stop - start)))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), lists], ["id", "shingles"])
 
@@ -187,21 +235,19 @@ def _met(table: pa.Table) -> pa.Table:
     for stray in (True, False):
         side = table.filter(pa.compute.equal(table["stray"], stray))
         first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(side["shingles"]).to_numpy())]).astype(np.int64)
-        sides.append((pa.compute.list_flatten(side["shingles"]).to_numpy().astype(np.uint64), first))
+        sides.append(labelled(pa.compute.list_flatten(side["shingles"]).to_numpy().astype(np.uint64), first))
         ids.append(side["id"].to_numpy())
         groups.append(side["group"].to_numpy())
-    (a, a_first), (b, b_first) = sides
-    a_size, b_size = np.diff(a_first), np.diff(b_first)
+    a, b = sides
+    a_size, b_size = np.diff(a.first), np.diff(b.first)
     # An alignment matches at most the common shingles.
-    enough = shared(a, a_first, b, b_first) * (1 + SIMILARITY) >= SIMILARITY * (a_size[:, None] + b_size) - 0.01
+    enough = shared(a, b) * (1 + SIMILARITY) >= SIMILARITY * (a_size[:, None] + b_size) - 0.01
     one, other = np.nonzero(enough & (groups[0][:, None] != groups[1]))
     linked = np.zeros(len(one), bool)
     part = np.cumsum(a_size[one] + b_size[other]) >> 21
     for i in np.unique(part):
         here = np.flatnonzero(part == i)
-        x, y = one[here], other[here]
-        linked[here] = alike(a[stretches(a_first[x], a_size[x])], np.concatenate([[0], np.cumsum(a_size[x])]),
-                             b[stretches(b_first[y], b_size[y])], np.concatenate([[0], np.cumsum(b_size[y])])) >= SIMILARITY
+        linked[here] = alike(a.of(one[here]), b.of(other[here])) >= SIMILARITY
     every = np.concatenate(ids)
     lowest = tied(one[linked], other[linked] + len(ids[0]), every)
     some = np.flatnonzero(lowest != every)

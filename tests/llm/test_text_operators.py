@@ -98,6 +98,26 @@ def test_copies_of_copies_in_large_buckets_are_found(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_copies.classes(table(spark, rows)).collect()} == expected
 
 
+def test_texts_with_a_repeated_line_are_near_copies_after_an_edit_of_the_first(spark):
+    line = "all rights reserved by the owners of this small page"
+    blocks = [line + " " + " ".join(f"u{i}-{j}" for j in range(15)) for i in range(20)]
+    whole = " ".join(blocks)
+    rows = [(0, whole), (1, " ".join(blocks[1:])), (2, prose(1, 100)), (10, whole.replace("u", "v")), (11, whole.replace("u", "v").replace("owners", "makers", 1))]
+    assert {r.doc_id: r.class_id for r in near_copies.classes(table(spark, rows)).collect()} == {0: 0, 1: 0, 2: 2, 10: 10, 11: 10}
+
+
+def test_longest_common_run_is_that_of_the_usual_table(monkeypatch):
+    monkeypatch.setattr(near_copies, "_BITS", 7)
+    draw = np.random.default_rng(4)
+    for _ in range(50):
+        a, b = (draw.integers(0, 6, draw.integers(0, 40)) for _ in range(2))
+        lengths = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                lengths[i + 1, j + 1] = lengths[i, j] + 1 if x == y else max(lengths[i, j + 1], lengths[i + 1, j])
+        assert near_copies.longest_common(a, b) == lengths[-1, -1]
+
+
 def test_reordered_items_leak_and_parts_of_items_dont(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     docs = [(1, prose(1, 50) + " " + item.upper().replace(" ", ", ")), (2, "seven eight nine ten eleven twelve x one two three four five six"),
