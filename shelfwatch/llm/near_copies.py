@@ -1,7 +1,7 @@
 """Near-duplicate documents by order MinHash.
 
 A document is the sequence of its K-word shingles. For the sketches each is labelled with how
-often it occurred before, so that all are distinct. For each of SKETCHES hash functions the PICKED
+often it occurred before, so that all are distinct. For each of some hash functions the PICKED
 shingles with the smallest hashes are taken and hashed together in the order in which the text has
 them. Two texts that differ by few edits agree in most sketches; texts with the same shingles in
 another order don't.
@@ -38,6 +38,8 @@ _COLUMNS = 4096
 _BITS = 1 << 14
 #: Pairs at the least similarity share none of the sketches about once in 5,000 times.
 SKETCHES, PICKED = 16, 4
+#: Texts of at most so many shingles agree in fewer sketches, so they get more for the same chance.
+SHORT, SHORT_SKETCHES = 50, 40
 
 
 class Shingles(NamedTuple):
@@ -73,16 +75,16 @@ def shingles(words: Words) -> Shingles:
     return labelled(windows(words.hashes(), K)[inside], first)
 
 
-def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A row of SKETCHES hashes for each text that has shingles; the number of the sketch is hashed too."""
+def sketches(values: np.ndarray, first: np.ndarray, numbers: range) -> np.ndarray:
+    """A row of hashes for each text that has shingles, one for each number, which is hashed too."""
     sizes = np.diff(first)
     text = np.repeat(np.arange(len(sizes)), sizes)
     # Only hashes below a bound can be among the smallest, unless a text has too few of those.
     bound = np.minimum(6.0 * PICKED / np.maximum(1, sizes), 1.0) * 2.0**63
     bounds = np.repeat(bound.astype(np.uint64), sizes)
-    out = np.zeros((len(sizes), SKETCHES), np.uint64)
+    out = np.zeros((len(sizes), len(numbers)), np.uint64)
     wanted = np.minimum(sizes, PICKED)
-    for i in range(SKETCHES):
+    for column, i in enumerate(numbers):
         hashes = mixed(values ^ np.uint64(0x632BE59BD9B4E019 * (i + 1) % 2**64)) >> np.uint64(1)
         at = np.flatnonzero(hashes <= bounds)
         few = np.bincount(text[at], minlength=len(sizes)) < wanted
@@ -97,7 +99,7 @@ def sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
         for step in range(PICKED):
             has = np.flatnonzero(wanted > step)
             total[has] = mixed(total[has] * np.uint64(0xD6E8FEB86659FD93) + values[chosen[begins[has] + step]])
-        out[:, i] = total
+        out[:, column] = total
     return out
 
 
@@ -105,10 +107,17 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = texts(batch.column("text"))
         for start, stop in slices(column):
-            _, values, first = shingles(Words.of(column.slice(start, stop - start)))
-            found = sketches(values, first).astype(np.int64)
-            some = np.diff(first) > 0
-            flat = pa.ListArray.from_arrays(pa.array((np.concatenate([[0], np.cumsum(some)]) * SKETCHES).astype(np.int32)), pa.array(found[some].ravel()))
+            every = shingles(Words.of(column.slice(start, stop - start)))
+            size = np.diff(every.first)
+            short = np.flatnonzero((size > 0) & (size <= SHORT))
+            found = np.zeros((len(size), SHORT_SKETCHES), np.uint64)
+            found[:, :SKETCHES] = sketches(every.labelled, every.first, range(SKETCHES))
+            if len(short):
+                few = every.of(short)
+                found[short, SKETCHES:] = sketches(few.labelled, few.first, range(SKETCHES, SHORT_SKETCHES))
+            counts = np.where(size > SHORT, SKETCHES, np.where(size > 0, SHORT_SKETCHES, 0))
+            flat = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
+                                            pa.array(found[np.arange(SHORT_SKETCHES) < counts[:, None]].astype(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, stop - start), batch.column("same").slice(start, stop - start), flat], ["doc_id", "same", "sketches"])
 
 

@@ -106,6 +106,14 @@ def test_texts_with_a_repeated_line_are_near_copies_after_an_edit_of_the_first(s
     assert {r.doc_id: r.class_id for r in near_copies.classes(table(spark, rows)).collect()} == {0: 0, 1: 0, 2: 2, 10: 10, 11: 10}
 
 
+def test_short_texts_with_one_more_word_are_near_copies(spark):
+    rows = []
+    for i in range(400):
+        words = [f"s{i}-{j}" for j in range(9)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:8]))]
+    assert {r.doc_id: r.class_id for r in near_copies.classes(table(spark, rows)).collect()} == {i: i - i % 2 for i in range(800)}
+
+
 def test_longest_common_run_is_that_of_the_usual_table(monkeypatch):
     monkeypatch.setattr(near_copies, "_BITS", 7)
     draw = np.random.default_rng(4)
