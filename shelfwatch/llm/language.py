@@ -21,6 +21,8 @@ from shelfwatch.llm.text import slices, sums, texts
 SIZE = 1 << 12
 #: About so many documents with a known language are learnt from.
 SAMPLE = 4000
+#: Of each language about so many are learnt from at least, or all that it has.
+EACH = 100
 #: An answer is ambiguous if the next language is at least this probable beside it.
 AMBIGUOUS = 0.25
 #: The answer for texts without a letter.
@@ -91,8 +93,11 @@ def decode(column: pa.Array, model: dict[str, np.ndarray]) -> tuple[np.ndarray,
 
 
 def model(docs: DataFrame, limit: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Learn from documents (doc_id, text, lang) whose lang isn't null; about ``limit`` are used."""
-    return fitted(labelled(docs, docs.select("doc_id", F.col("lang").alias("label")), limit), fit)
+    """Learn from documents (doc_id, text, lang) whose lang isn't null.
+
+    About ``limit`` are used, and more of languages that would have fewer than EACH among them.
+    """
+    return fitted(labelled(docs, docs.select("doc_id", F.col("lang").alias("label")), limit, EACH), fit)
 
 
 def predict(text: Column, model: dict[str, np.ndarray]) -> Column:

@@ -15,17 +15,22 @@ def remainder(doc_id: Column, parts: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts, F.lit(0))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def labelled(docs: DataFrame, labels: DataFrame, limit: int, each: int = 0) -> DataFrame:
     """The texts (``text``) of about ``limit`` labelled documents, with their ``label``.
 
     labels has the columns doc_id and label, and at most some rows for each document. Rows are
     chosen by a hash of their id, so that the same ones are taken each time. Where there are
-    no more than ``limit``, all are taken.
+    no more than ``limit``, all are taken. Of each label about ``each`` are taken at least, or
+    all if it has no more, so that rare labels are in the sample of a large table too.
     """
     labels = labels.where("label is not null and doc_id is not null")
-    share = limit / max(1, labels.count())
+    share = F.lit(limit / max(1, labels.count()))
+    if each:
+        # One row for each label; the model holds as many.
+        labels = labels.join(F.broadcast(labels.groupBy("label").agg(F.count("*").alias("n"))), "label")
+        share = F.greatest(share, each / F.col("n"))
     chosen = labels.where((F.xxhash64("doc_id", F.lit("sample")) % 1_000_000 + 1_000_000) % 1_000_000 < share * 1_000_000)
-    # At most about `limit` rows of two numbers each.
+    # At most about `limit` rows, and `each` for each label, of an id and a label.
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
 
 

@@ -197,6 +197,14 @@ def test_chats_are_folded_from_their_events_and_read_back(spark):
     assert chat.parse(found[2].chat) == [("", "")]
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    docs = (spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("some words "), "id").alias("text"), F.lit("aa").alias("lang"))
+            .union(spark.createDataFrame([(20_000 + i, "ganz andere Worte", "bb") for i in range(3)], "doc_id long, text string, lang string")))
+    learnt = language.model(docs, limit=50)
+    assert learnt["names"].tolist() == ["aa", "bb"]
+    assert spark.createDataFrame([("andere Worte",)], "text string").select(language.predict(F.col("text"), learnt)["lang"]).first()[0] == "bb"
+
+
 def test_classifiers_learn_and_score_odd_texts(spark, corpus):
     good = [(i, prose(i, 40)) for i in range(60)]
     bad = [(100 + i, prose(i, 40).upper() + "!! nasty thing. Fine.") for i in range(60)]
