@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import chat, contamination, language, near_copies, near_vectors, passages, pieces, quality, token_files, toxicity
+from shelfwatch.llm import chat, contamination, language, mixing, near_copies, near_vectors, passages, pieces, quality, resampling, token_files, toxicity
+from shelfwatch.llm.components import stored
 from shelfwatch.llm.samples import remainder
 from shelfwatch.sources.storage import fresh_folder
 
@@ -85,3 +86,25 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     events = conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
     found = chat.chats(events)
     return found.select("conv_id", chat.digests(F.col("chat"), F.col("learnt")).alias("found")).select("conv_id", "found.*")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix as large as the corpus, to which the sources give words 5 to 2 to 1 in the order of their names.
+
+    A source can give three times its words at most; the others make up for it.
+    """
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"), "source")
+    docs = stored(docs)
+    sizes = {row.source: row.size for row in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}  # a row for each source
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    targets = mixing.shares(sizes, {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)})
+    found = mixing.mix(docs.select("doc_id", "size", F.array("source").alias("sources")), targets)
+    known = spark.createDataFrame([(s, sizes[s], targets[s]) for s in order], "source string, source_size long, target double")
+    return (found.withColumn("source", F.col("sources")[0]).join(known.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "source"))
+
+
+def drawn_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarter of the documents that a draw towards the benchmark's words takes, with every document's weight."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
