@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding of whole columns, with a suffix array.
 
-A batch's distinct words are laid out as one text. A suffix array of it gives, by binary
+Texts are cut where no piece reaches across, mostly between words. A batch's distinct parts are
+laid out as one text. A suffix array of it gives, by binary
 search, all places where each piece of the vocabulary occurs. Sorted by position these are the
-edges of a graph from each word's start to its end, and relaxing them in that order leaves the
+edges of a graph from each part's start to its end, and relaxing them in that order leaves the
 last piece of every prefix. Of the pieces that could end there, byte-pair merging allows
 exactly one: the one that no merge would have joined with the end of the piece before it. So
 the ids are those of the reference merging procedure, without running it for each word.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, slices, stretches, texts, units
+from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, portions, slices, stretches, texts
 
 #: Bytes of words with one suffix array. The graph over them takes some two hundred times as much.
 CHUNK_BYTES = 1 << 18
@@ -68,6 +69,7 @@ class Pieces:
     piece, sorted, and when it is made.
     """
 
+    path: str
     pieces: list[bytes]
     single: np.ndarray
     made: np.ndarray
@@ -113,7 +115,7 @@ class Pieces:
                 if (a := ids.get(text[:cut].encode())) is not None and (b := ids.get(text[cut:].encode())) is not None:
                     pairs.append((a * count + b, ranks[pieces[i]]))
         pairs.sort()
-        return cls(pieces, single, made, left, right, np.array([k for k, _ in pairs], np.int64), np.array([r for _, r in pairs] + [NEVER], np.int32), bytes_from)
+        return cls(path, pieces, single, made, left, right, np.array([k for k, _ in pairs], np.int64), np.array([r for _, r in pairs] + [NEVER], np.int32), bytes_from)
 
     @cached_property
     def ranks(self) -> dict[bytes, int]:
@@ -129,6 +131,24 @@ class Pieces:
         ids = np.array(sorted((i for i in self.ids.values() if self.made[i] < NEVER), key=self.pieces.__getitem__), np.int64)
         return ids, np.array([self.pieces[i] for i in ids]), np.array([self.pieces[i] + b"\xff" for i in ids])
 
+    @cached_property
+    def adjacent(self) -> np.ndarray:
+        """Which two bytes, as one number, stand side by side in any piece."""
+        out = np.zeros(1 << 16, bool)
+        out[[a << 8 | b for p in self.ids for a, b in zip(p, p[1:], strict=False)]] = True
+        return out
+
+    def parts(self, column: pa.Array) -> Words:
+        """The texts cut wherever no piece reaches across, but never within a character."""
+        words = Words.of(column)
+        data = words.data
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = ~self.adjacent[data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]] & ((data[1:] & 0xC0) != 0x80)
+        cut[words.bounds] = True
+        at = np.flatnonzero(cut)
+        starts = at[:-1] if len(data) else at[:0]
+        return Words(data, words.bounds, starts, at[1:], np.searchsorted(starts, words.bounds), words.gap)
+
     def plainly(self, text: bytes) -> list[int]:
         """The ids of a text by the merging procedure itself."""
         out = []
@@ -182,10 +202,12 @@ class Pieces:
         data = words.data[stretches(words.starts, sizes)]
         ends = np.cumsum(sizes)
         starts = ends - sizes
-        white = (data == 32) | (data == 10)
-        odd = np.flatnonzero((np.add.reduceat(white | (data < 32), starts) > 1) | (np.add.reduceat(data == 0, starts) > 0))
+        # Runs of spaces are left to the plain procedure, and so is the byte that ends a suffix.
+        odd = np.flatnonzero((np.add.reduceat((data == 32).astype(np.int32), starts) > 1) | np.logical_or.reduceat(data == 0, starts))
         at, piece = self.edges(data)
         length = np.array([len(p) for p in self.pieces])
+        inside = at + length[piece] <= np.repeat(ends, sizes)[at]
+        at, piece = at[inside], piece[inside]
         # A character without a piece of its own goes by its bytes, which nothing joins.
         covered = np.zeros(len(data), bool)
         alone = self.single[piece]
@@ -230,21 +252,36 @@ class Pieces:
         return out, counts
 
 
+#: What this worker knows of each vocabulary, from task to task.
+_lexicons: dict[str, Lexicon] = {}
+
+
+def token_ids(column: pa.Array, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, and how many each has. The space that goes before a text is there already."""
+    lexicon = _lexicons.setdefault(pieces.path, Lexicon(pieces.encode))
+    found = []
+    for part in portions(column):
+        words = pieces.parts(pc.replace_substring(part, "▁", " "))  # the model's own mark for a space is one
+        ids, sizes = lexicon.lookup(words)
+        found.append((ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[words.first])))
+    return found[0] if len(found) == 1 else (np.concatenate([ids for ids, _ in found]), sum(counts for _, counts in found))
+
+
+def spaced(column: pa.Array) -> pa.Array:
+    """The texts as the model sees them, with a space before each; null and empty ones are empty."""
+    column, none = texts(column), pa.scalar("", pa.large_string())
+    return pc.if_else(pc.equal(pc.binary_length(column), 0), column, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, none))
+
+
 def encode(text: Column, pieces: Pieces) -> Column:
     """The piece ids of each text, as an array of int. Null and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon, mark = Lexicon(pieces.encode, 500_000), pa.scalar(" ", pa.large_string())
         for column in columns:
             for start, stop in slices(column, LOOKUP_BYTES):
-                # The model sees a space before each text, and its own mark for a space as one.
-                part = pc.replace_substring(texts(column.slice(start, stop - start)), "▁", " ")
-                part = pc.if_else(pc.equal(pc.binary_length(part), 0), part, pc.binary_join_element_wise(mark, part, pa.scalar("", pa.large_string())))
-                words = units(Words.of(part))
-                found, sizes = lexicon.lookup(words)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])[words.first]
-                yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.astype(np.int32)))
+                found, sizes = token_ids(spaced(column.slice(start, stop - start)), pieces)
+                yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found.astype(np.int32)))
 
     return ids(text)
 

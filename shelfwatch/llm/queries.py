@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import chat, contamination, language, mixing, near_copies, near_vectors, passages, pieces, quality, resampling, token_files, toxicity
+from shelfwatch.llm import alignment, chat, contamination, language, mixing, near_copies, near_vectors, passages, pieces, quality, resampling, token_files, toxicity
 from shelfwatch.llm.components import stored
 from shelfwatch.llm.samples import remainder
 from shelfwatch.sources.storage import fresh_folder
@@ -108,3 +108,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def drawn_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The quarter of the documents that a draw towards the benchmark's words takes, with every document's weight."""
     return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are in the corpus."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    model = pieces.Pieces.read(f"{tokenizers}/piece_bpe_32k.model")
+    return alignment.alignment(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", model)

@@ -52,6 +52,26 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
     pa.default_memory_pool().release_unused()
 
 
+def portions(text: pa.Array, limit: int = LOOKUP_BYTES) -> Iterator[pa.Array]:
+    """Some texts as they are, or one long text cut into parts of about ``limit`` bytes.
+
+    It is cut before spaces that follow a visible ASCII character, where no tokenizer here joins
+    anything. Only a text without such a place is worked on as a whole.
+    """
+    if len(text) != 1 or (size := text[0].as_buffer().size if text[0].is_valid else 0) <= 2 * limit:
+        yield text
+        return
+    whole, start = text[0].as_buffer(), 0
+    data = np.frombuffer(whole, np.uint8)
+    cuts = np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
+    while start < size:
+        at = np.searchsorted(cuts, start + limit)
+        stop = int(cuts[at]) if at < len(cuts) else size
+        bounds = np.array([0, stop - start], np.int64)
+        yield pa.Array.from_buffers(pa.large_string(), 1, [None, pa.py_buffer(bounds.tobytes()), whole.slice(start, stop - start)])
+        start = stop
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any of them can choose a bucket."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -177,16 +197,19 @@ class Lexicon:
     """Token ids of units of text. Each unit is encoded when it is first seen; common ones stay known.
 
     encode takes Words and returns the ids of all of them and how many each has. Units are told
-    apart by a 64-bit hash.
+    apart by a 64-bit hash. When more than ``limit`` are known, those that came only once go.
     """
 
-    def __init__(self, encode: Callable[[Words], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[Words], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
         self.encode, self.limit = encode, limit
-        self._forget()
+        self.hashes, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again, self.ids = np.zeros(0, bool), np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
-        self.hashes, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        kept = self.again if self.again.sum() <= self.limit // 2 else np.zeros(len(self.again), bool)
+        self.ids = self.ids[stretches(self.at[kept], self.sizes[kept])]
+        self.hashes, self.sizes = self.hashes[kept], self.sizes[kept]
+        self.at, self.again = np.cumsum(self.sizes) - self.sizes, np.zeros(len(self.hashes), bool)
 
     def lookup(self, parts: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all units in order, and how many each unit has."""
@@ -197,12 +220,14 @@ class Lexicon:
         known = np.zeros(len(distinct), bool)
         if len(self.hashes):
             known = self.hashes[np.minimum(place, len(self.hashes) - 1)] == distinct
+            self.again[place[known]] = True
         if not known.all():
             new = first[~known]
             ids, sizes = self.encode(Words(parts.data, parts.bounds, parts.starts[new], parts.ends[new], np.array([0, len(new)]), parts.gap))
             at = len(self.ids) + np.cumsum(sizes) - sizes
             self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-            self.hashes, self.at, self.sizes = (np.insert(old, place[~known], more) for old, more in ((self.hashes, distinct[~known]), (self.at, at), (self.sizes, sizes)))
+            columns = (self.hashes, distinct[~known]), (self.at, at), (self.sizes, sizes), (self.again, False)
+            self.hashes, self.at, self.sizes, self.again = (np.insert(old, place[~known], more) for old, more in columns)
             place = np.searchsorted(self.hashes, distinct)
         sizes = self.sizes[place][of]
         return self.ids[stretches(self.at[place][of], sizes)], sizes

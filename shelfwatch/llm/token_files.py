@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, slices, stretches, texts, units
+from shelfwatch.llm.text import LOOKUP_BYTES, Lexicon, Words, portions, slices, stretches, texts, units
 
 MARK = b"FRQIDS01"
 #: A file is closed once it has so many ids: what a task holds in memory at most, but for a longer document.
@@ -77,15 +78,18 @@ def _store(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
 _RARE_WHITE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
-def byte_level(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+@cache
+def byte_level(path: str, special: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """An encoder of texts with a byte-level tokenizer file of the tokenizers library.
 
     Its split rule never joins a word with the white space after it. So each distinct word is
     encoded once, together with the white space before it, and the ids are put together. Texts
-    with rare white space, where the rule looks further, are encoded whole. Strings of special
-    tokens count as ordinary text.
+    with rare white space, where the rule looks further, are encoded whole. special: whether the
+    string of a special token in a text stands for that token, as the library has it by default,
+    or is ordinary text. A worker keeps the encoder and the words it knows from task to task.
     """
     import os
+    import re
 
     import pyarrow.compute as pc
 
@@ -93,7 +97,9 @@ def byte_level(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special
+    marks = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()] if special else []
+    apart = "|".join([_RARE_WHITE, *marks])
     spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(tokenizer.get_vocab_size())])
 
     def plainly(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +130,8 @@ def byte_level(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
     lexicon = Lexicon(encode)
 
-    def ids_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rare = pc.match_substring_regex(column, _RARE_WHITE).to_numpy(zero_copy_only=False)
+    def some(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rare = pc.match_substring_regex(column, apart).to_numpy(zero_copy_only=False)
         parts = units(Words.of(column))
         ids, sizes = lexicon.lookup(parts)
         bounds = np.concatenate([[0], np.cumsum(sizes)])[parts.first]
@@ -136,20 +142,26 @@ def byte_level(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
             split[i] = plainly([column[int(i)].as_py()])[0]
         return np.concatenate(split), np.array([len(x) for x in split])
 
+    def ids_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [some(part) for part in portions(column)]
+        return found[0] if len(found) == 1 else (np.concatenate([ids for ids, _ in found]), sum(counts for _, counts in found))
+
     return ids_of
 
 
-def write(docs: DataFrame, folder: str, tokenizer: str, end: int) -> DataFrame:
+def write(docs: DataFrame, folder: str, tokenizer: str, end: int, special: bool = True) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into files under ``folder``, in ascending order of doc_id.
 
     tokenizer: the path of a byte-level tokenizer file, which every machine has. end: the id
-    that is appended to each document. A null text is an empty one. Returns one row for each
-    file: path, first_doc, n_docs and n_ids. It is stored in ``folder`` too and alone says which
-    files count, as a task that is run again leaves files of its own.
+    that is appended to each document. special: whether strings of special tokens in texts stand
+    for those tokens; without it they are ordinary text. A null text is an empty one. Rows with
+    the same doc_id come in the order of their texts. Returns one row for each file: path,
+    first_doc, n_docs and n_ids. It is stored in ``folder`` too and alone says which files count,
+    as a task that is run again leaves files of its own.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, (store, root) = byte_level(tokenizer), _store(folder)
+        encode, (store, root) = byte_level(tokenizer, special), _store(folder)
         store.create_dir(root)
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -172,7 +184,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int) -> DataFrame:
         if held:
             yield close()
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     files = rows.mapInArrow(run, "path string, first_doc long, n_docs long, n_ids long")
     files.write.parquet(f"{folder}/files.parquet")
     return docs.sparkSession.read.parquet(f"{folder}/files.parquet")

@@ -152,8 +152,8 @@ def test_token_files_give_back_every_id(spark, corpus, monkeypatch):
     from tokenizers import Tokenizer
 
     path, folder = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json", fresh_folder(spark, "ids")
+    corpus = [*corpus, (10_000, "a <|endoftext|> b  <|endoftext|>c\n <|endoftext|>")]
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     token_files.write(table(spark, corpus), folder, path, end=2)
     start, expected = 0, []
     for i, text in corpus:
