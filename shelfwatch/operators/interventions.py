@@ -162,3 +162,16 @@ def effect_summary(effects: DataFrame) -> DataFrame:
                         F.when(F.col("baseline_item_qty") != 0,
                                (F.col("pos_item_qty") - F.col("baseline_item_qty")) / F.col("baseline_item_qty"))
                         .cast("double")))
+
+
+def visit_dates(stores: DataFrame, outlets: DataFrame, visits: DataFrame) -> DataFrame:
+    """The dates on which each store was visited, as one array (``visit_dates``).
+
+    An outlet stands for the stores whose number is its external reference, read as an integer;
+    references with anything but digits match none. Deleted visits don't count.
+    """
+    ref = F.trim("chain_ref_external")
+    numbered = outlets.filter(ref.rlike("^[0-9]+$")).select("outlet_id", ref.try_cast("bigint").alias("organization_unit_num"))
+    held = visits.filter("visit_is_deleted = 0").select("outlet_id", "visit_date").distinct()
+    return (held.join(numbered, "outlet_id").join(stores.select(STORE, "organization_unit_num"), "organization_unit_num")
+            .groupBy(STORE).agg(F.collect_set("visit_date").alias("visit_dates")))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.columns import day_number, true_or_false
 from shelfwatch.operators.lost_sales import lost_sales_column
-from shelfwatch.schemas import (DATE, K, OSA_TYPE, PHANTOM_MSG, SLOW_MSG, SUPPLIED,
+from shelfwatch.schemas import (DATE, ITEM, K, OSA_TYPE, PHANTOM_MSG, SLOW_MSG, STORE, SUPPLIED,
                                 VOIDS_MSG, CENTS)
 
 
@@ -149,3 +149,32 @@ def alert_episodes(alerts: DataFrame, newest: dt.date | None, keys: Sequence[str
                  F.sum("lost_sales_amt").cast("decimal(25,2)").alias("lost_sales_amt"))
             .drop("_run")
             .withColumn("is_open", true_or_false(F.col("end_dt") == F.lit(newest).cast("date"))))
+
+
+def recoveries(sales: DataFrame, keys: Sequence[str] = K) -> DataFrame:
+    """For each current sales row, the first later date on which its series sold again (``recovery_dt``)."""
+    later = Window.partitionBy(*keys).orderBy(F.desc(DATE)).rowsBetween(Window.unboundedPreceding, -1)
+    return sales.select(*keys, DATE, F.min(F.when(F.col("pos_item_qty") > 0, F.col(DATE))).over(later).alias("recovery_dt"))
+
+
+def follow_up(cases: DataFrame, recovered: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each empty-shelf case with its next sale and the first store visit between its start and that sale.
+
+    ``cases`` is :func:`alert_episodes`, ``recovered`` :func:`recoveries`, ``visits`` one row per
+    store with the array ``visit_dates``. Without a later sale, any visit from the start on counts.
+    """
+    found = (cases.join(recovered.withColumnRenamed(DATE, "end_dt"), [*K, "end_dt"], "left").join(visits, STORE, "left")
+             .withColumn("visit_dt", F.array_min(F.filter("visit_dates", lambda d: d >= F.col("start_dt"))))
+             .withColumn("visit_dt", F.when(F.coalesce(F.col("visit_dt") <= F.col("recovery_dt"), F.lit(True)), F.col("visit_dt"))))
+    return found.select(*K, "start_dt", "end_dt", "lost_sales_amt", "visit_dt", "recovery_dt",
+                        F.datediff("recovery_dt", "start_dt").alias("empty_day_num"),
+                        F.datediff("recovery_dt", "visit_dt").alias("visit_to_sale_day_num"))
+
+
+def most_valuable(alerts: DataFrame, by: Sequence[str], number: int = 5) -> DataFrame:
+    """The ``number`` alerts with the greatest amount of each group ``by``, counted from 1 in ``priority_num``.
+
+    Alerts without an amount above 0 drop out; equal amounts go by the smaller item key.
+    """
+    order = Window.partitionBy(*by).orderBy(F.desc("lost_sales_amt"), ITEM)
+    return alerts.filter("lost_sales_amt > 0").withColumn("priority_num", F.row_number().over(order)).filter(F.col("priority_num") <= number)

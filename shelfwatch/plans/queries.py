@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import calendar, cleanup, forecast as fc, groups, incremental as inc
 from shelfwatch.operators import interventions as iv
 from shelfwatch.operators import lost_sales as lost, low_expected as low, shelf, tenants, versions
-from shelfwatch.schemas import DATE, ITEM, K, LOAD_TS, LOESS, SUPPLIED
+from shelfwatch.schemas import DATE, ITEM, K, LOAD_TS, LOESS, LOW_EXPECTED_TYPE, STORE, SUPPLIED
 from shelfwatch.sources.storage import work_root
 from shelfwatch.sources.tables import Inputs
 
@@ -424,3 +424,42 @@ def monthly_sales_report(spark: SparkSession, folder: str, calendar_path: str, f
     reach = report.agg(F.min(DATE), F.max(DATE)).first()
     current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", "pos_amt", LOAD_TS], tuple(reach)))
     return calendar.monthly_sales(current, inputs.stores(), inputs.items(), report)
+
+
+def like_for_like_report(spark: SparkSession, folder: str, calendar_path: str, start: dt.date = dt.date(2023, 7, 2),
+                         end: dt.date = dt.date(2024, 6, 23)) -> DataFrame:
+    """Each tenant's weekly growth on last year, in the weeks of the calendar file at ``calendar_path``."""
+    inputs = Inputs(spark, folder)
+    days = calendar.compared_days(calendar.read_retail_calendar(spark, calendar_path), start, end)
+    reach = days.agg(F.min(DATE), F.max(DATE)).first()
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", "pos_amt", LOAD_TS], tuple(reach)))
+    tagged = tenants.tag_tenants(current, *tenants.tenant_series(inputs.table("tenant_config"), inputs.stores(), inputs.items()))
+    return calendar.like_for_like(tagged, days, ["tenant_cd"])
+
+
+# Field work ----------------------------------------------------------------------------------
+
+def shelf_case_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Each empty-shelf case with its next sale and the first field visit before it."""
+    inputs = Inputs(spark, folder)
+    current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]))
+    visits = iv.visit_dates(inputs.stores(), inputs.table("outlet"), inputs.table("survey_visit"))
+    return shelf.follow_up(shelf_alert_episodes(spark, folder), shelf.recoveries(current), visits)
+
+
+def team_alert_selection(spark: SparkSession, folder: str, number: int = 5) -> DataFrame:
+    """The alerts most worth a field team's check: per tenant, store, day and type those with the greatest amounts."""
+    inputs = Inputs(spark, folder)
+    columns = [*K, DATE, "alert_type_nm", "alert_message_desc", "on_hand_inventory_qty", "lost_sales_amt"]
+    # an item can stand out in both of a store's peer groups; its greater amount counts
+    newest = F.max(F.struct("lost_sales_amt", "alert_message_desc", "on_hand_inventory_qty"))
+    low = low_expected_alerts(spark, folder).groupBy(*K, DATE, "alert_type_nm").agg(newest.alias("a")).select(*K, DATE, "alert_type_nm", "a.*")
+    alerts = shelf_alerts(spark, folder).select(*columns).unionByName(inventory_cleanup_alerts(spark, folder).select(*columns)).unionByName(low.select(*columns))
+    config = inputs.table("tenant_config").filter("status_drfe = 'ON'")
+    tagged = tenants.tag_tenants(alerts, *tenants.tenant_series(config, inputs.stores(), inputs.items()))
+    without = config.filter("NOT coalesce(low_expected_enabled, false)").select("tenant_cd", F.lit(LOW_EXPECTED_TYPE).alias("alert_type_nm"))
+    wanted = tagged.join(tenants.small(without), ["tenant_cd", "alert_type_nm"], "left_anti")
+    chosen = shelf.most_valuable(wanted, ["tenant_cd", STORE, DATE, "alert_type_nm"], number)
+    return (chosen.join(inputs.stores().select(STORE, "organization_unit_num"), STORE).join(inputs.items().select(ITEM, "retailer_item_id"), ITEM)
+            .select("tenant_cd", *K, "organization_unit_num", "retailer_item_id", DATE, "alert_type_nm", "priority_num",
+                    "alert_message_desc", "on_hand_inventory_qty", "lost_sales_amt"))

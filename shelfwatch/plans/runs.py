@@ -253,6 +253,25 @@ def tenant_daily_run_rows(spark: SparkSession, folder: str, mark: dt.datetime =
     return pl.written_rows(_joint_run(spark, folder, mark, run_ts, as_of)[0], run_ts)
 
 
+def tenants_initial_load(spark: SparkSession, folder: str, settings: str, start: dt.date = BACKFILL[0],
+                         end: dt.date = BACKFILL[1], run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """First load of every tenant whose settings file is under ``settings``; rows and amounts stored per date."""
+    from shelfwatch.plans import pipelines as pl
+    from shelfwatch.sources.storage import settings_from_json
+    mart = new_mart(spark, None)
+    pl.load_all_tenants(Inputs(spark, folder), settings_from_json(spark, settings), mart, start, end, run_ts)
+    return pl.stored_totals(mart)
+
+
+NIGHTS = [FIRST_RUN_TS + dt.timedelta(days=i) for i in range(8)]
+
+
+def loess_nightly_replay(spark: SparkSession, folder: str, mark: dt.datetime = MARK) -> DataFrame:
+    """Eight nights of the LOESS branch from an empty mart; the lost sales, each with the forecast it used."""
+    from shelfwatch.plans import pipelines as pl
+    return pl.replay_loess(Inputs(spark, folder), new_mart(spark, mark), NIGHTS)
+
+
 # Streams --------------------------------------------------------------------------
 
 def audit_arrival_stream(spark: SparkSession, folder: str, start: dt.datetime = MARK) -> DataFrame:
@@ -343,7 +362,7 @@ def loess_branch_alerts(spark: SparkSession, folder: str, start: dt.date = LOESS
     current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS]))
     # the alerts of [start, end] read baselines from four days before start on
     reach = F.col(DATE).between(F.lit(start - dt.timedelta(days=4)), F.lit(end))
-    mart.append(fc.loess_baseline(current).filter(reach).select(*K, DATE, "baseline_pos_item_qty",
+    mart.append(fc.loess_baseline(current, end=end).filter(reach).select(*K, DATE, "baseline_pos_item_qty",
                                                   F.lit(LOESS).alias("record_source_cd"),
                                                   F.lit(run_ts).cast("timestamp").alias(LOAD_TS)),
                 "loess_baseline")

@@ -25,6 +25,10 @@ from shelfwatch.sources.storage import Mart, write_json
 from shelfwatch.sources.tables import Inputs
 
 
+#: The most days before a date that any alert rule reads: the demand window of clean-up alerts.
+LOOK_BACK = 21
+
+
 @dataclass
 class StageResult:
     stage: str
@@ -62,7 +66,7 @@ def _freeze(inputs: Inputs, mart: Mart, stage: str, source: str, tenant: str | N
     return (mark, dates, newest), None
 
 
-def _advance(mart: Mart, stage: str, source: str, newest: dt.datetime, run_ts: dt.datetime,
+def advance(mart: Mart, stage: str, source: str, newest: dt.datetime, run_ts: dt.datetime,
              tenant: str | None) -> None:
     """Save the newest consumed load as the stage's mark; a mark never moves backwards."""
     old = mart.read_mark(stage, source, tenant)
@@ -83,44 +87,68 @@ def baseline_panel(inputs: Inputs, mart: Mart, source: str, dates: list[dt.date]
     return versions.current_panel(sales, prices, base.select(*K, DATE, "baseline_pos_item_qty", LOAD_TS))
 
 
+class Panels:
+    """Panels that the stages of one run share: built once for the same source and dates.
+
+    A held panel reaches as far back as any stage looks, and its baselines are those stored
+    when it was built. It keeps its partitioning by series.
+    """
+
+    def __init__(self) -> None:
+        self._held: dict = {}
+
+    def of(self, inputs: Inputs, mart: Mart, source: str, dates: list[dt.date], back: int) -> DataFrame:
+        key = (inputs, source, tuple(dates))
+        if key not in self._held:
+            self._held[key] = baseline_panel(inputs, mart, source, _window_dates(dates, LOOK_BACK)).checkpoint()
+        return self._held[key].filter(F.col(DATE).isin(_window_dates(dates, back)))
+
+
+def _panel(panels: Panels | None, inputs: Inputs, mart: Mart, source: str, dates: list[dt.date], back: int = 0) -> DataFrame:
+    """The panel of ``dates`` and the ``back`` days before each, shared if the run has several stages."""
+    if panels is not None:
+        return panels.of(inputs, mart, source, dates, back)
+    return baseline_panel(inputs, mart, source, _window_dates(dates, back))
+
+
 def lost_sales_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                      tenant: str | None = None, loads: DataFrame | None = None,
-        work: tuple | None = None) -> StageResult:
+        work: tuple | None = None, panels: Panels | None = None) -> StageResult:
     """Value the shortfall for the pending dates; keys already stored are kept as they are."""
     frozen, why = _freeze(inputs, mart, "lost_sales", source, tenant, loads, work)
     if frozen is None:
         return StageResult("lost_sales", source, why)
     _, dates, newest = frozen
-    rows = lost.lost_sales(baseline_panel(inputs, mart, source, dates), source)
+    rows = lost.lost_sales(_panel(panels, inputs, mart, source, dates), source)
     stored = mart.table("lost_sales").filter(F.col("record_source_cd") == source).filter(F.col(DATE).isin(dates))
     new = inc.new_keys(rows, stored, [*K, DATE]).withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp"))
     mart.append(new, "lost_sales")
-    _advance(mart, "lost_sales", source, newest, run_ts, tenant)
+    advance(mart, "lost_sales", source, newest, run_ts, tenant)
     return StageResult("lost_sales", source, "done", dates)
 
 
 def shelf_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                       tenant: str | None = None, loads: DataFrame | None = None,
-        work: tuple | None = None) -> StageResult:
+        work: tuple | None = None, panels: Panels | None = None) -> StageResult:
     """Raise shelf alerts for the pending dates; append the new or changed ones."""
     frozen, why = _freeze(inputs, mart, "shelf_alerts", source, tenant, loads, work)
     if frozen is None:
         return StageResult("shelf_alerts", source, why)
     _, dates, newest = frozen
-    panel = baseline_panel(inputs, mart, source, _window_dates(dates, 4))
+    panel = _panel(panels, inputs, mart, source, dates, 4)
     alerts = shelf.shelf_alerts(shelf.shelf_flags(panel), source=source).filter(F.col(DATE).isin(dates))
     stored = (mart.table("shelf_alerts").filter(F.col("record_source_cd") == source)
               .filter(F.col(DATE).isin(dates)))
     values = ["alert_message_desc", "on_hand_inventory_qty", "lost_sales_amt"]
     changed = inc.changed_rows(alerts, stored, [*K, DATE], values)
     mart.append(changed.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "shelf_alerts")
-    _advance(mart, "shelf_alerts", source, newest, run_ts, tenant)
+    advance(mart, "shelf_alerts", source, newest, run_ts, tenant)
     return StageResult("shelf_alerts", source, "done", dates)
 
 
 def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                         tenant: str | None = None, loads: DataFrame | None = None,
-        work: tuple | None = None) -> StageResult:
+        work: tuple | None = None, panels: Panels | None = None) -> StageResult:
     """Weeks of cover and stock value for the pending dates; append new or changed rows.
 
     Demand is the greater of baseline and units sold, so days without a baseline count their units.
@@ -129,21 +157,21 @@ def cleanup_alert_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     if frozen is None:
         return StageResult("cleanup_alerts", source, why)
     _, dates, newest = frozen
-    panel = baseline_panel(inputs, mart, source, _window_dates(dates, 21))
+    panel = _panel(panels, inputs, mart, source, dates, LOOK_BACK)
     rows = cleanup.inventory_cleanup_alerts(panel, source=source).filter(F.col(DATE).isin(dates))
     stored = (mart.table("cleanup_alerts").filter(F.col("record_source_cd") == source)
               .filter(F.col(DATE).isin(dates)))
     values = ["alert_message_desc", "alert_type_nm", "on_hand_inventory_qty", "weeks_cover_num", "lost_sales_amt"]
     changed = inc.changed_rows(rows, stored, [*K, DATE], values)
     mart.append(changed.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "cleanup_alerts")
-    _advance(mart, "cleanup_alerts", source, newest, run_ts, tenant)
+    advance(mart, "cleanup_alerts", source, newest, run_ts, tenant)
     return StageResult("cleanup_alerts", source, "done", dates)
 
 
 def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source: str = SUPPLIED,
                        multiplier: float | DataFrame = 1.0, tenant: str | None = None,
                        loads: DataFrame | None = None, work: tuple | None = None,
-                       tenants: Sequence[str] | None = None) -> StageResult:
+                       tenants: Sequence[str] | None = None, panels: Panels | None = None) -> StageResult:
     """Flag members at or under their peer group's lower fence on the pending dates.
 
     Always compares supplied baselines.  Replaces the processed date partitions.
@@ -158,7 +186,9 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     if frozen is None:
         return StageResult("low_expected_alerts", source, why)
     _, dates, newest = frozen
-    panel = baseline_panel(inputs, mart, SUPPLIED, dates)
+    panel = _panel(panels, inputs, mart, SUPPLIED, dates)
+    if tenants:
+        groups = groups.filter(F.col("tenant_cd").isin(list(tenants)))
     members = low.peer_baselines(panel, groups, ("tenant_cd",), low.STOCK)
     if isinstance(multiplier, DataFrame):
         members = members.join(multiplier.select("tenant_cd", F.col("multiplier").cast("decimal(10,4)").alias("_mult")),
@@ -168,14 +198,13 @@ def low_expected_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, source:
     mart.replace_partitions(alerts.withColumn(LOAD_TS, F.lit(run_ts).cast("timestamp")), "low_expected_alerts",
                             [{"tenant_cd": t, "sales_dt": d, "record_source_cd": source}
                              for t in tenants or [mart.tenant] for d in dates])
-    _advance(mart, "low_expected_alerts", source, newest, run_ts, tenant)
+    advance(mart, "low_expected_alerts", source, newest, run_ts, tenant)
     return StageResult("low_expected_alerts", source, "done", dates)
 
 
 def loess_forecast_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, weeks: int = 12,
                          horizon: int = 7, tenant: str | None = None,
-                         loads: DataFrame | None = None,
-        work: tuple | None = None) -> StageResult:
+                         loads: DataFrame | None = None, work: tuple | None = None) -> StageResult:
     """Forecast the next ``horizon`` days for every series seen on a pending date.
 
     Targets already stored are never rewritten, even with a NULL baseline.
@@ -185,7 +214,7 @@ def loess_forecast_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, weeks:
         return StageResult("loess_baseline", LOESS, why)
     _, dates, newest = frozen
     seen = inputs.sales([*K, DATE]).filter(F.col(DATE).isin(dates))
-    stored = mart.table("loess_baseline")
+    stored = mart.table("loess_baseline").filter(F.col(DATE).between(F.lit(min(dates)), F.lit(max(dates) + dt.timedelta(days=horizon))))
     targets = fc.forecast_targets(seen, dates, stored, horizon=horizon)
     reach = (min(dates) - dt.timedelta(days=7 * weeks - 1), max(dates) + dt.timedelta(days=horizon - 7))
     current = versions.current_panel(inputs.sales([*K, DATE, "pos_item_qty", LOAD_TS], reach))
@@ -194,7 +223,7 @@ def loess_forecast_stage(inputs: Inputs, mart: Mart, run_ts: dt.datetime, weeks:
     out = fitted.select(*K, DATE, "baseline_pos_item_qty", F.lit(LOESS).alias("record_source_cd"),
                         F.lit(run_ts).cast("timestamp").alias(LOAD_TS))
     mart.append(out, "loess_baseline")
-    _advance(mart, "loess_baseline", LOESS, newest, run_ts, tenant)
+    advance(mart, "loess_baseline", LOESS, newest, run_ts, tenant)
     return StageResult("loess_baseline", LOESS, "done", dates)
 
 

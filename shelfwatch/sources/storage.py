@@ -28,6 +28,8 @@ from shelfwatch.schemas import ITEM, STORE
 
 MARK_SCHEMA = StructType([StructField("load_ts", TimestampType()), StructField("create_ts", TimestampType())])
 MARK_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Stages keep fractions of a second, or a load within the last second would stay pending for ever.
+STAGE_MARK_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 K_DDL = "hub_organization_unit_hk STRING, hub_retailer_item_hk STRING"
 #: Every stored row names its tenant.
@@ -219,27 +221,27 @@ class Mart:
         return f"{self.root}/_marks/{who}{stage}_{source}"
 
     def read_mark(self, stage: str, source: str, tenant: str | None = None) -> dt.datetime | None:
-        return read_mark(self.spark, self.mark_path(stage, source, tenant))
+        return read_mark(self.spark, self.mark_path(stage, source, tenant), STAGE_MARK_FORMAT)
 
     def write_mark(self, stage: str, source: str, load_ts: dt.datetime, create_ts: dt.datetime,
                    tenant: str | None = None) -> None:
-        write_mark(self.spark, self.mark_path(stage, source, tenant), load_ts, create_ts)
+        write_mark(self.spark, self.mark_path(stage, source, tenant), load_ts, create_ts, STAGE_MARK_FORMAT)
 
 
-def write_mark(spark: SparkSession, path: str, load_ts: dt.datetime, create_ts: dt.datetime) -> None:
+def write_mark(spark: SparkSession, path: str, load_ts: dt.datetime, create_ts: dt.datetime, form: str = MARK_FORMAT) -> None:
     """Overwrite the mark file with one ``load_ts,create_ts`` line."""
     row = spark.range(1).select(F.lit(load_ts).cast("timestamp").alias("load_ts"),
                                 F.lit(create_ts).cast("timestamp").alias("create_ts"))
     (row.coalesce(1).write.mode("overwrite").option("header", "false")
-     .option("timestampFormat", MARK_FORMAT).option("timeZone", "UTC").csv(path))
+     .option("timestampFormat", form).option("timeZone", "UTC").csv(path))
 
 
-def read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+def read_mark(spark: SparkSession, path: str, form: str = MARK_FORMAT) -> dt.datetime | None:
     """The saved mark, or None when the stage has none yet."""
     if not _exists(spark, path):
         return None
     rows = (spark.read.schema(MARK_SCHEMA).option("header", "false")
-            .option("timestampFormat", MARK_FORMAT).option("timeZone", "UTC").csv(path)
+            .option("timestampFormat", form).option("timeZone", "UTC").csv(path)
             .orderBy(F.col("load_ts").desc()).limit(1).collect())
     if not rows or rows[0]["load_ts"] is None:
         return None
@@ -297,7 +299,3 @@ def settings_from_json(spark: SparkSession, path: str) -> DataFrame:
         col("recordSourceCode").alias("record_source_cd"), F.upper(col("StatusLOESS")).alias("status_loess"),
         F.upper(col("StatusDRFE")).alias("status_drfe"),
         col("lowExpectedEnabled", "boolean").alias("low_expected_enabled"), group.alias("group_parameters"))
-
-
-def reconcile(spark: SparkSession, counts: Sequence[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(list(counts), "table_nm STRING, row_count BIGINT")
