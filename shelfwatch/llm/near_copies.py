@@ -6,7 +6,9 @@ shingles with the smallest hashes are taken and hashed together in the order in
 them. Two texts that differ by few edits agree in most sketches; texts with the same shingles in
 another order don't.
 
-Documents that share a sketch are candidates. They are verified by an alignment of their shingles
+Documents that share a sketch are candidates. A few sketches of each bring large groups together
+first. After that only sketches that different groups share are looked at, so a group of many
+copies doesn't come again with every sketch that all of them have. Candidates are verified by an alignment of their shingles
 without labels: the longest run of common shingles in the same order, as a share of all shingles
 of both, must be at least SIMILARITY.
 """
@@ -28,8 +30,12 @@ from shelfwatch.llm.text import Words, mixed, slices, stretches, texts, whole, w
 
 #: Words in a shingle, and the similarity from which on two texts are near copies.
 K, SIMILARITY = 5, 0.8
-#: Members of a bucket whose pairs are all compared.
+#: Texts with a common sketch whose pairs are all compared.
 FEW = 32
+#: Sketches that bring the first groups together.
+FIRST = 4
+#: Places that the pairs of one text are dealt to.
+PLACES = 64
 #: Texts and shingles in a block, about, when the rest of a large bucket is compared.
 BLOCK, BLOCK_WORDS = 512, 1 << 19
 #: Shingles that are counted at once.
@@ -191,25 +197,57 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(linked + start))
 
 
-def links(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Verified links (a, b) between documents that share a bucket (key, id, n), where n is its size.
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are near copies. ``a`` can be in any number of pairs.
 
-    In a bucket of at most FEW members all pairs are compared. In a larger one every member is
-    compared with the leader, the member that shares most buckets with others: the text that the
-    others were copied from, if it is there. ``stray_links`` finds the links that this misses.
+    The text of ``a`` goes to as many places as its pairs are dealt to, so none of them has all.
     """
-    company = members.groupBy("id").agg(F.sum("n").alias("company"))
-    first = members.where(F.col("n") > FEW).join(company, "id").groupBy("key").agg((-F.max(F.struct("company", -F.col("id")))["col2"]).alias("first"))
-    few = members.where(F.col("n") <= FEW).select("key", "id")
-    pairs = (few.join(few.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other")
-             .union(members.join(first, "key").where("id != first").select(F.least("id", "first"), F.greatest("id", "first"))).toDF("a", "b").distinct())
-    pairs = stored(pairs)
-    named = docs.select("doc_id", "text").join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
-    suspects = stored(named)
-    return (pairs.join(suspects.toDF("b", "right"), "b").join(suspects.toDF("a", "left"), "a")
+    pairs = stored(pairs.distinct().withColumn("place", F.pmod(F.xxhash64("b"), F.lit(PLACES))))
+    texts_of = stored(docs.select("doc_id", "text").join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id"))
+    left = texts_of.toDF("a", "left").join(pairs.select("a", "place").distinct(), "a")
+    return (pairs.join(texts_of.toDF("b", "right"), "b").join(left, ["a", "place"])
             .select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long"))
 
 
+def first_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between texts and the first one that shares one of their FIRST sketches.
+
+    They bring most members of a large group together, whose other sketches then say nothing new.
+    """
+    few = sketched.select(F.explode(F.slice("sketches", 1, FIRST)).alias("key"), "id")
+    first = few.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return verified(few.join(first, "key").where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")), docs)
+
+
+def grouped(sketched: DataFrame, near: DataFrame) -> DataFrame:
+    """Every sketch (key) of every text (id), with the text's group in ``near`` (id, component)."""
+    return (sketched.join(near, "id", "left")
+            .select(F.explode("sketches").alias("key"), "id", F.coalesce("component", "id").alias("group")))
+
+
+def meetings(sides: DataFrame) -> DataFrame:
+    """The sketches that several groups share, from each group's number of texts (key, group, n, one).
+
+    Adds ``total``, the sketch's number of texts, and ``main``, its largest group, and that one's text ``main_one``.
+    """
+    keys = (sides.groupBy("key").agg(F.count("*").alias("groups"), F.sum("n").alias("total"), F.max(F.struct("n", "group", "one")).alias("m"))
+            .where("groups > 1").select("key", "total", F.col("m.group").alias("main"), F.col("m.one").alias("main_one")))
+    return sides.join(keys, "key")
+
+
+def group_links(spread: DataFrame, met: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between texts of different groups that share a sketch.
+
+    Where at most FEW texts share it, all of their pairs are compared. Of more, one text of each
+    group is compared with one of the largest.
+    """
+    small = spread.join(met.where(F.col("total") <= FEW).select("key").distinct(), "key")
+    other = small.toDF("key", "b", "other")
+    pairs = small.join(other, "key").where("group != other and id < b").select(F.col("id").alias("a"), "b")
+    large = met.where((F.col("total") > FEW) & (F.col("group") != F.col("main"))).select(F.col("main_one").alias("a"), F.col("one").alias("b"))
+    return verified(pairs.union(large), docs)
+
+
 def shared(a: Shingles, b: Shingles) -> np.ndarray:
     """How many labelled shingles each text of one side shares with each text of the other."""
     known, sides = np.intersect1d(a.labelled, b.labelled), []
@@ -239,7 +277,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(table: pa.Table) -> pa.Table:
-    """Compare a block of strays with a block of their bucket; tie each text to the smallest id that new links lead to."""
+    """Compare a block of strays with a block of those that share their sketches; tie each text to the smallest id that new links lead to."""
     ids, groups, sides = [], [], []
     for stray in (True, False):
         side = table.filter(pa.compute.equal(table["stray"], stray))
@@ -263,29 +301,40 @@ def _met(table: pa.Table) -> pa.Table:
     return pa.table({"a": every[some], "b": lowest[some]})
 
 
-def stray_links(members: DataFrame, near: DataFrame, docs: DataFrame) -> DataFrame:
-    """Ties (a, b) by links that comparing the members of large buckets with a leader has missed.
+def stray_links(spread: DataFrame, met: DataFrame, near: DataFrame, docs: DataFrame) -> DataFrame:
+    """Ties (a, b) between texts that share a sketch with more than FEW others and are still in different groups.
 
-    Members of a bucket that are outside its largest group of ``near`` (id, component) are compared
-    with all members of other groups, block by block.
+    Such a text, if it is outside the largest group of its sketch, is compared with all others of
+    the sketch, block by block. A group that meets strays in many sketches would come once for
+    each of them; it comes once as a whole instead where that is fewer rows.
     """
-    large = stored(members.where(F.col("n") > FEW).join(near, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group")))
-    main = (large.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
-            .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    mixed_up = large.join(main, "key").select("key", "id", "group", (F.col("group") != F.col("main")).alias("astray"))
+    sides = (met.where(F.col("total") > FEW).select("key", F.col("group").alias("id"), "n", "one").join(near, "id", "left")
+             .groupBy("key", F.coalesce("component", "id").alias("group")).agg(F.sum("n").alias("n"), F.min("one").alias("one")))
+    left = stored(meetings(sides).select("key", "group", "total", "main"))
+    size = near.groupBy(F.col("component").alias("main")).agg(F.count("*").alias("size"))
+    cost = left.where("group = main").groupBy("main").agg(F.sum("total").alias("rows")).join(size, "main", "left")
+    whole = cost.where(F.col("rows") > F.col("size")).select("main", F.lit(True).alias("whole"))
+    whole_too = F.coalesce("whole", F.lit(False))
+    unit = F.struct(whole_too.alias("whole"), F.when(whole_too, F.col("main")).otherwise(F.col("key")).alias("of"))
+    met_again = stored(left.join(whole, "main", "left").select("key", "group", "main", whole_too.alias("whole"), unit.alias("unit")))
+    now = spread.select("key", "id", F.col("group").alias("was")).join(near.toDF("id", "component"), "id", "left").select("key", "id", F.coalesce("component", "was").alias("group"))
+    # The largest group of a sketch comes by the sketch or as a whole, all others by the sketch.
+    by_key = now.join(met_again.where("group != main or not whole"), ["key", "group"]).select("unit", "id", "group", (F.col("group") != F.col("main")).alias("astray"))
+    as_whole = near.toDF("id", "group").join(met_again.where("whole").select("unit", F.col("main").alias("group")).distinct(), "group").select("unit", "id", "group", F.lit(False))
+    mixed_up = stored(by_key.union(as_whole).groupBy("unit", "id", "group").agg(F.max("astray").alias("astray")))
     held = stored(docs.select("doc_id", "text").join(mixed_up.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
                   .mapInArrow(_shingled, "id long, shingles array<long>"))
     sized = mixed_up.join(held.select("id", F.size("shingles").alias("size")).distinct(), "id")
     blocks = lambda rows, words: F.ceil(F.greatest(rows / BLOCK, words / BLOCK_WORDS))
-    dealt = sized.groupBy("key").agg(
+    dealt = sized.groupBy("unit").agg(
         blocks(F.count_if("astray"), F.sum(F.when(F.col("astray"), F.col("size")))).alias("stray_blocks"),
         blocks(F.count("*"), F.sum("size")).alias("blocks"))
-    rows = mixed_up.join(dealt, "key")
+    rows = mixed_up.join(dealt, "unit")
     all_of = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    strays = rows.where("astray").select("key", "id", "group", F.lit(True).alias("stray"), own("stray_blocks").alias("i"), all_of("blocks").alias("j"))
-    others = rows.select("key", "id", "group", F.lit(False).alias("stray"), all_of("stray_blocks").alias("i"), own("blocks").alias("j"))
-    return strays.union(others).join(held, "id").groupBy("key", "i", "j").applyInArrow(_met, "a long, b long")
+    strays = rows.where("astray").select("unit", "id", "group", F.lit(True).alias("stray"), own("stray_blocks").alias("i"), all_of("blocks").alias("j"))
+    others = rows.select("unit", "id", "group", F.lit(False).alias("stray"), all_of("stray_blocks").alias("i"), own("blocks").alias("j"))
+    return strays.union(others).join(held, "id").groupBy("unit", "i", "j").applyInArrow(_met, "a long, b long")
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -299,13 +348,14 @@ def classes(docs: DataFrame) -> DataFrame:
     wordy = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     rows = stored(wordy.select("doc_id", "text", F.md5(F.col("text").cast("binary")).alias("same")).mapInArrow(_sketched, "doc_id long, same string, sketches array<long>"))
     # Of equal texts one goes on for all.
-    firsts = rows.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
-    buckets = firsts.select(F.explode("sketches").alias("key"), "id")
-    members = stored(buckets.join(buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key"))
-    led = stored(components(links(members, docs)))
-    near = components(led.toDF("a", "b").union(stray_links(members, led, docs)))
-    of = (rows.groupBy("same").agg(F.min("doc_id").alias("id")).join(near, "id", "left")
-          .select("same", F.coalesce("component", "id").alias("class_id")))
+    firsts = stored(rows.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches")))
+    sketched = firsts.select("id", "sketches")
+    near = stored(components(first_links(sketched, docs)))
+    spread = grouped(sketched, near)
+    met = stored(meetings(spread.groupBy("key", "group").agg(F.count("*").alias("n"), F.min("id").alias("one"))))
+    near = stored(components(near.toDF("a", "b").union(group_links(spread, met, docs))))
+    near = components(near.toDF("a", "b").union(stray_links(spread, met, near, docs)))
+    of = firsts.join(near, "id", "left").select("same", F.coalesce("component", "id").alias("class_id"))
     found = rows.select("doc_id", "same").join(of, "same").select("doc_id", "class_id")
     alone = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select("doc_id", F.col("doc_id").alias("class_id"))
     return found.union(alone).withColumn("kept", F.col("doc_id") == F.col("class_id"))
