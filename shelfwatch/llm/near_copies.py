@@ -34,6 +34,8 @@ K, SIMILARITY = 5, 0.8
 FEW = 32
 #: Sketches that bring the first groups together.
 FIRST = 4
+#: Ids that are sent to every executor at most: 8 MB of them.
+MANY = 1 << 20
 #: Places that the pairs of one text are dealt to.
 PLACES = 64
 #: Texts and shingles in a block, about, when the rest of a large bucket is compared.
@@ -197,13 +199,22 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).take(pa.array(linked + start))
 
 
+def chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents whose id is in the first column of ``ids``, which can repeat.
+
+    Up to MANY ids go to the texts; only beyond that are all texts shuffled to meet them.
+    """
+    ids = stored(ids.toDF("doc_id").distinct())
+    return docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= MANY else ids, "doc_id")
+
+
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose texts are near copies. ``a`` can be in any number of pairs.
 
     The text of ``a`` goes to as many places as its pairs are dealt to, so none of them has all.
     """
     pairs = stored(pairs.distinct().withColumn("place", F.pmod(F.xxhash64("b"), F.lit(PLACES))))
-    texts_of = stored(docs.select("doc_id", "text").join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id"))
+    texts_of = stored(chosen(docs, pairs.select(F.explode(F.array("a", "b")))))
     left = texts_of.toDF("a", "left").join(pairs.select("a", "place").distinct(), "a")
     return (pairs.join(texts_of.toDF("b", "right"), "b").join(left, ["a", "place"])
             .select("a", "b", "left", "right").mapInArrow(_verified, "a long, b long"))
@@ -322,8 +333,7 @@ def stray_links(spread: DataFrame, met: DataFrame, near: DataFrame, docs: DataFr
     by_key = now.join(met_again.where("group != main or not whole"), ["key", "group"]).select("unit", "id", "group", (F.col("group") != F.col("main")).alias("astray"))
     as_whole = near.toDF("id", "group").join(met_again.where("whole").select("unit", F.col("main").alias("group")).distinct(), "group").select("unit", "id", "group", F.lit(False))
     mixed_up = stored(by_key.union(as_whole).groupBy("unit", "id", "group").agg(F.max("astray").alias("astray")))
-    held = stored(docs.select("doc_id", "text").join(mixed_up.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-                  .mapInArrow(_shingled, "id long, shingles array<long>"))
+    held = stored(chosen(docs, mixed_up.select("id")).mapInArrow(_shingled, "id long, shingles array<long>"))
     sized = mixed_up.join(held.select("id", F.size("shingles").alias("size")).distinct(), "id")
     blocks = lambda rows, words: F.ceil(F.greatest(rows / BLOCK, words / BLOCK_WORDS))
     dealt = sized.groupBy("unit").agg(
