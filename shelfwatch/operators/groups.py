@@ -130,3 +130,29 @@ def peer_groups(rows: DataFrame, weeks: int = 12, high: float = 0.8, mid: float
                     F.lit(int(minimum)).alias("minimum_pos_item_qty"), "mid_threshold_qty",
                     "top_threshold_qty", "days_in_group_num", "membership_threshold_num",
                     F.lit(source).alias("record_source_code")))
+
+
+#: Size of a sketch. Ranks read from merged sketches are off by less than one in a thousand.
+SKETCH_SIZE = 8192
+
+
+def quantity_sketches(rows: DataFrame, keys: Sequence[str], value: str = "pos_item_qty") -> DataFrame:
+    """One quantile sketch of each day's quantities per ``keys``, with their number ``n_rows``.
+
+    Sketches can be stored and merged, so a percentile of many weeks needs no second look at the
+    rows. Days with few rows keep all of them, so small items stay exact.
+    """
+    return (rows.filter(F.col(value).isNotNull()).groupBy(*keys, DATE)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(SKETCH_SIZE)).alias("sketch")))
+
+
+def rolling_percentiles(sketches: DataFrame, ends: Sequence[dt.date], keys: Sequence[str], fractions: dict[str, float], weeks: int = 12) -> DataFrame:
+    """Percentiles over the ``weeks`` up to each of ``ends``, from daily :func:`quantity_sketches`.
+
+    ``fractions`` names the columns. Only sketches are read and shuffled, one for each day and key.
+    """
+    into = F.filter(F.array(*map(F.lit, ends)), lambda end: (F.col(DATE) <= end) & (F.col(DATE) > F.date_sub(end, 7 * weeks)))
+    merged = (sketches.withColumn("as_of_dt", F.explode(into)).groupBy(*keys, "as_of_dt")
+              .agg(F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch")))
+    found = [F.kll_sketch_get_quantile_double("sketch", F.lit(f)).cast(CENTS).alias(name) for name, f in fractions.items()]
+    return merged.select(*keys, "as_of_dt", "n_rows", *found)

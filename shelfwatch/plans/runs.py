@@ -263,6 +263,21 @@ def tenants_initial_load(spark: SparkSession, folder: str, settings: str, start:
     return pl.stored_totals(mart)
 
 
+SUNDAYS = [AS_OF - dt.timedelta(weeks=i) for i in range(12, -1, -1)]
+
+
+def rolling_item_percentiles(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """How each item's tier thresholds moved: its 60th and 80th percentile quantities of the twelve weeks up to each of 13 Sundays.
+
+    The days are read once, into stored sketches; every window then merges 84 of them.
+    """
+    from shelfwatch.operators import groups
+    from shelfwatch.plans import pipelines as pl
+    mart = new_mart(spark, None)
+    pl.refresh_sketches(Inputs(spark, folder), mart, SUNDAYS[0] - dt.timedelta(days=83), SUNDAYS[-1], run_ts)
+    return groups.rolling_percentiles(mart.table("quantity_sketches"), SUNDAYS, ["grouping_type", "hub_retailer_item_hk"], {"p60_qty": 0.6, "p80_qty": 0.8})
+
+
 NIGHTS = [FIRST_RUN_TS + dt.timedelta(days=i) for i in range(8)]
 
 

@@ -57,6 +57,8 @@ TABLES = {
                             ["record_source_code", "group_nm"]),
     "invalid_alert_groups": (f"{TENANT_DDL}, {GROUP_DDL}, record_source_code STRING, group_nm STRING",
                              ["record_source_code", "group_nm"]),
+    "quantity_sketches": (f"{TENANT_DDL}, grouping_type STRING, hub_retailer_item_hk STRING, n_rows BIGINT, sketch BINARY, "
+                          "load_ts TIMESTAMP, sales_dt DATE", ["sales_dt"]),
     "intervention_measurement": (
         f"{TENANT_DDL}, {K_DDL}, load_ts TIMESTAMP, retailer_item_id STRING, organization_unit_num BIGINT, "
         "callfile_visit_id BIGINT, intervention_id BIGINT, intervention_type STRING, intervention_group_nm STRING, "
