@@ -89,3 +89,24 @@ def reconcile_counts(spark: SparkSession, **tables: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def changed_partitions(stored: DataFrame, current: DataFrame, partition: str, columns: Sequence[str]) -> DataFrame:
+    """The values of ``partition`` whose rows differ between two tables, whatever their order.
+
+    Each partition is summed up by its number of rows and two checksums, so only these are compared.
+    """
+    row = F.xxhash64(*columns)
+    sums = [df.groupBy(partition).agg(F.count(F.lit(1)).alias(f"{side}_n"), F.sum(row.cast("decimal(20,0)")).alias(f"{side}_sum"), F.bit_xor(row).alias(f"{side}_xor"))
+            for side, df in (("stored", stored), ("current", current))]
+    same = [F.col(f"stored_{c}").eqNullSafe(F.col(f"current_{c}")) for c in ("n", "sum", "xor")]
+    return sums[0].join(sums[1], partition, "full").filter(~(same[0] & same[1] & same[2])).select(partition)
+
+
+def row_differences(stored: DataFrame, current: DataFrame, partition: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """How two tables with unique keys differ in each partition: rows on either side, missing, extra and changed ones."""
+    sides = [df.select(partition, *key, F.struct(*values).alias(side)) for side, df in (("stored", stored), ("current", current))]
+    old, new = F.col("stored"), F.col("current")
+    return sides[0].join(sides[1], [partition, *key], "full").groupBy(partition).agg(
+        F.count(old).alias("stored_row_count"), F.count(new).alias("current_row_count"), F.count_if(old.isNull()).alias("missing_row_count"),
+        F.count_if(new.isNull()).alias("extra_row_count"), F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("changed_row_count"))
