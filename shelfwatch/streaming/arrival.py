@@ -14,17 +14,17 @@
   recorded as a tombstone, so it disappears from the current state.
 
 All writes are appends keyed by the batch id, so a batch replayed after a
-failure rewrites identical entries and the current state is unchanged.  The
-state tables are read back through a join on the touched series, never by a
-date filter, so they are not partitioned by date (which would only multiply
-small files per micro-batch).
+failure rewrites identical entries and the current state is unchanged.  Both
+state tables are :class:`~shelfwatch.streaming.state.CurrentRows`: a batch reads
+the snapshots of the months it touches and the few change sets since, not every
+version ever seen; prices and baselines are read for those months only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import lost_sales as lost, shelf, versions
@@ -32,7 +32,12 @@ from shelfwatch.plans import stages as st
 from shelfwatch.schemas import ALERT_COLUMNS, DATE, K, LOAD_TS, LOST_SALES_COLUMNS, SUPPLIED
 from shelfwatch.sources.storage import Mart
 from shelfwatch.sources.tables import Inputs, table_path
+from shelfwatch.streaming.state import CurrentRows, months_of, within_months
 
+_KEY = "hub_organization_unit_hk string, hub_retailer_item_hk string, sales_dt date"
+_LOST_SALES = f"{_KEY}, lost_sales_amt decimal(15,2), record_source_cd string, batch_id int"
+_ALERTS = (f"{_KEY}, alert_message_desc string, alert_type_nm string, on_hand_inventory_qty decimal(15,2), "
+           "lost_sales_amt decimal(15,2), record_source_cd string, is_alert boolean, batch_id int")
 SALES_VERSION_COLUMNS = [*K, DATE, "pos_item_qty", "pos_amt", "on_hand_inventory_qty", LOAD_TS]
 
 
@@ -83,61 +88,61 @@ def _sales_stream(spark: SparkSession, inputs: Inputs, max_files: int | None = N
     return stream_table(spark, inputs, "epos_daily", schema, max_files).select(*SALES_VERSION_COLUMNS)
 
 
-def _touched_panel(spark: SparkSession, inputs: Inputs, versions_path: str, touched: DataFrame,
-                   back: int, ahead: int) -> DataFrame:
-    """Current panel of the touched series over [first touched day - back, last + ahead]."""
-    span = (touched.groupBy(*K).agg(F.date_sub(F.min(DATE), back).alias("_lo"),
-                                    F.date_add(F.max(DATE), ahead).alias("_hi")))
+def _current_versions(spark: SparkSession, inputs: Inputs, state: str, every: int) -> CurrentRows:
+    """The newest sales version of each store-item day seen so far."""
+    schema = inputs.sales(SALES_VERSION_COLUMNS).schema
+    return CurrentRows(spark, f"{state}/sales_versions", schema, [*K, DATE], LOAD_TS, every)
+
+
+def _touched_panel(inputs: Inputs, sales: CurrentRows, batch_id: int, touched: DataFrame, reach: int) -> DataFrame:
+    """Current panel of the touched series, whole for ``reach`` days around each touched day."""
+    span = (touched.groupBy(*K).agg(F.date_sub(F.min(DATE), reach).alias("_lo"),
+                                    F.date_add(F.max(DATE), reach).alias("_hi")))
+    months = months_of(touched, reach, reach)
 
     def within(df: DataFrame) -> DataFrame:
         return (df.join(span, list(K)).filter(F.col(DATE).between(F.col("_lo"), F.col("_hi")))
                 .drop("_lo", "_hi"))
 
-    seen = spark.read.parquet(versions_path)
     return versions.current_panel(
-        within(seen), within(inputs.prices()),
-        within(inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS])))
+        within(sales.read(batch_id, months)), within(within_months(inputs.prices(), months)),
+        within(within_months(inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS]), months)))
 
 
 def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoint: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, every: int = 16) -> DataFrame:
     """Keep lost sales current as sales versions stream in; returns the current table."""
-    versions_path, out_path = f"{state}/sales_versions", f"{state}/lost_sales"
+    sales = _current_versions(spark, inputs, state, every)
+    out = CurrentRows(spark, f"{state}/lost_sales", _LOST_SALES, [*K, DATE], "batch_id", every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(versions_path)
+        sales.add(batch, batch_id)
         touched = batch.select(*K, DATE).distinct()
-        panel = _touched_panel(spark, inputs, versions_path, touched, 0, 0)
+        panel = _touched_panel(inputs, sales, batch_id, touched, 0)
         rows = lost.lost_sales(panel).join(touched, [*K, DATE], "left_semi")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_path)
+        out.add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
-    return current_entries(spark.read.parquet(out_path), [*K, DATE]).select(*LOST_SALES_COLUMNS)
+    return out.current().select(*LOST_SALES_COLUMNS)
 
 
 def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, checkpoint: str,
-                          reach: int = 4, max_files: int | None = None) -> DataFrame:
+                          reach: int = 4, max_files: int | None = None, every: int = 16) -> DataFrame:
     """Keep shelf alerts current as sales versions stream in; returns the current alerts."""
-    versions_path, out_path = f"{state}/sales_versions", f"{state}/shelf_alerts"
+    sales = _current_versions(spark, inputs, state, every)
+    out = CurrentRows(spark, f"{state}/shelf_alerts", _ALERTS, [*K, DATE], "batch_id", every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(versions_path)
+        sales.add(batch, batch_id)
         touched = batch.select(*K, DATE).distinct()
         affected = (touched.select(*K, F.explode(F.sequence(F.col(DATE), F.date_add(DATE, reach))).alias(DATE))
                     .distinct())
-        panel = _touched_panel(spark, inputs, versions_path, touched, reach, reach)
+        panel = _touched_panel(inputs, sales, batch_id, touched, reach)
         alerts = shelf.shelf_alerts(shelf.shelf_flags(panel))
         entries = (affected.join(alerts, [*K, DATE], "left")
                    .withColumn("is_alert", F.col("alert_message_desc").isNotNull())
                    .withColumn("batch_id", F.lit(batch_id)))
-        entries.write.mode("append").parquet(out_path)
+        out.add(entries, batch_id)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
-    cur = current_entries(spark.read.parquet(out_path), [*K, DATE])
-    return cur.filter("is_alert").select(*ALERT_COLUMNS)
-
-
-def current_entries(entries: DataFrame, keys) -> DataFrame:
-    """The newest entry per key by batch id."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return entries.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return out.current().filter("is_alert").select(*ALERT_COLUMNS)

@@ -143,13 +143,13 @@ def test_streams_converge_to_the_batch_result(spark):
     folder = _shuffled_copy(spark)
     inputs = Inputs(spark, folder)
     state = fresh_folder(spark, "stream-state")
-    streamed = upsert_lost_sales(spark, inputs, state, f"{state}/_ck", max_files=2)
+    streamed = upsert_lost_sales(spark, inputs, state, f"{state}/_ck", max_files=2, every=2)
     assert spark_rows(streamed) == spark_rows(q.lost_sales_value(spark, folder))
     state2 = fresh_folder(spark, "stream-state")
-    alerts = maintain_shelf_alerts(spark, inputs, state2, f"{state2}/_ck", max_files=2)
+    alerts = maintain_shelf_alerts(spark, inputs, state2, f"{state2}/_ck", max_files=2, every=2)
     assert spark_rows(alerts) == spark_rows(q.shelf_alerts(spark, folder))
     # a restart with the same checkpoint consumes nothing new and changes nothing
-    again = maintain_shelf_alerts(spark, inputs, state2, f"{state2}/_ck", max_files=2)
+    again = maintain_shelf_alerts(spark, inputs, state2, f"{state2}/_ck", max_files=2, every=2)
     assert spark_rows(again) == spark_rows(alerts)
 
 
