@@ -42,7 +42,7 @@ def _newest(value: str, source: Column, tag: str) -> Column:
 
 def current_panel(sales: DataFrame | None, prices: DataFrame | None = None,
                   baselines: DataFrame | None = None, keys: Sequence[str] = K,
-                  baseline_column: str = "baseline_pos_item_qty") -> DataFrame:
+                  baseline_column: str = "baseline_pos_item_qty", placed: bool = False) -> DataFrame:
     """One row per (series, day) present in any input, with each input's newest version.
 
     Columns: keys, ``sales_dt``, ``has_sales``, ``has_price``, ``has_baseline``,
@@ -50,7 +50,7 @@ def current_panel(sales: DataFrame | None, prices: DataFrame | None = None,
     ``baseline_pos_item_qty`` and ``sales_load_ts``.  A value is NULL when its
     input has no row that day or when the newest version holds NULL.  Any input
     may be omitted.  Inputs need a ``load_ts`` column; exact copies are harmless.
-    The result is hash-partitioned by ``keys``.
+    The result is hash-partitioned by ``keys``; ``placed`` inputs are so already.
     """
     keys = list(keys)
     parts = []
@@ -76,7 +76,7 @@ def current_panel(sales: DataFrame | None, prices: DataFrame | None = None,
     for p in parts[1:]:
         unioned = unioned.unionByName(p)
     src = F.col("_src")
-    return (unioned.repartition(*keys)
+    return ((unioned if placed else unioned.repartition(*keys))
             .groupBy(*keys, DATE)
             .agg(F.max(F.when(src == "s", F.col(LOAD_TS))).alias("sales_load_ts"),
                  F.max(F.when(src == "p", F.col(LOAD_TS))).alias("_price_ts"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import interventions as iv
+from shelfwatch.operators import shelf
 from shelfwatch.plans import queries as q
 from shelfwatch.plans import stages as st
 from shelfwatch.schemas import ALERT_COLUMNS, CLEANUP_COLUMNS, DATE, GROUP_COLUMNS, K, LOAD_TS, LOESS, \
@@ -311,6 +312,14 @@ def shelf_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return maintain_shelf_alerts(spark, Inputs(spark, folder), state, f"{state}/_checkpoint")
 
 
+def series_store_shelf_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shelf alerts from facts stored by series: shuffled once when stored, and by no job that reads them."""
+    from shelfwatch.sources.series_store import SeriesStore
+    store = SeriesStore(spark, fresh_folder(spark, "series"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    store.load(Inputs(spark, folder))
+    return shelf.shelf_alerts(shelf.shelf_flags(store.panel()))
+
+
 def intervention_effect_measurement(spark: SparkSession, folder: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Each intervention's effect on its store-item's sales against the supplied baseline.
 

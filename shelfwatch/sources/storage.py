@@ -98,7 +98,7 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -135,7 +135,7 @@ class Mart:
         for name, (ddl, parts) in TABLES.items():
             s.sql(f"CREATE TABLE IF NOT EXISTS {self.full(name)} ({ddl}) USING parquet "
                   f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.root}/{name}'")
-            if _exists(s, f"{self.root}/{name}"):
+            if path_exists(s, f"{self.root}/{name}"):
                 s.catalog.recoverPartitions(self.full(name))
         for name, keys in CURRENT_VIEWS.items():
             cols = ", ".join(keys)
@@ -240,7 +240,7 @@ def write_mark(spark: SparkSession, path: str, load_ts: dt.datetime, create_ts:
 
 def read_mark(spark: SparkSession, path: str, form: str = MARK_FORMAT) -> dt.datetime | None:
     """The saved mark, or None when the stage has none yet."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     rows = (spark.read.schema(MARK_SCHEMA).option("header", "false")
             .option("timestampFormat", form).option("timeZone", "UTC").csv(path)
