@@ -81,9 +81,8 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
 
 
-def formatted_chats(conversations: DataFrame) -> DataFrame:
-    """Every conversation (conv_id, turn, role, text) as training text, with digests of what is read back from it."""
-    events = conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
+def formatted_chats(events: DataFrame) -> DataFrame:
+    """Every conversation of a log (conv_id, seq, turn, kind, role, text) as training text, with digests of what is read back from it."""
     found = chat.chats(events)
     return found.select("conv_id", chat.digests(F.col("chat"), F.col("learnt")).alias("found")).select("conv_id", "found.*")
 
