@@ -2,9 +2,9 @@
 
 A survey answer counts as an intervention when it matches one of the
 company's rules: by chosen option, and by the question's variant (and its
-parent question's variant) appearing in the rule's comma lists.  The rule and
-settings tables are small and fixed, so they are broadcast after a size check;
-the answers, the large side, are never shuffled for the match.
+parent question's variant) appearing in the rule's comma lists.  The lists are
+turned into an index from option and variant to rules, so that answers are
+matched by an equality join, however many rules a company has.
 """
 
 from __future__ import annotations
@@ -12,11 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.tenants import small
 from shelfwatch.schemas import DATE, ITEM, K, STORE
 
-MAX_RULES = 100_000
-
 
 def product_references(product_ref: DataFrame, company_id: int) -> DataFrame:
     """Cleaned retailer code of each of the company's products at each chain and parent chain.
@@ -29,9 +26,20 @@ def product_references(product_ref: DataFrame, company_id: int) -> DataFrame:
                     F.trim(F.regexp_replace("ref_external", "\t", "")).alias("ref_external")))
 
 
-def _in_list(value, csv_list) -> F.Column:
-    """``value`` (as decimal text) is an element of the comma list, elements not trimmed."""
-    return F.coalesce(F.array_contains(F.split(csv_list, ","), value.cast("string")), F.lit(False))
+def rule_index(rules: DataFrame) -> DataFrame:
+    """A row for each variant that a rule names for an answered question.
+
+    A rule names the questions with a parent in its child list, and those without one in its
+    parent list (``_has_parent`` tells which).  List elements are exact text and aren't trimmed.
+    """
+    kept = ["rule_id", "parent_question_variant_id", "child_question_variant_id", "intervention_group",
+            "intervention", "day_start", "day_end", "intervention_rank"]
+
+    def named(column: str, has_parent: bool) -> DataFrame:
+        return rules.select(*kept, F.col("survey_item_option_id").alias("_option"), F.lit(has_parent).alias("_has_parent"),
+                            F.explode(F.array_distinct(F.split(column, ","))).alias("_variant"))
+
+    return named("child_question_variant_id", True).unionByName(named("parent_question_variant_id", False))
 
 
 def match_interventions(answers: DataFrame, rules: DataFrame, company_id: int) -> DataFrame:
@@ -42,17 +50,13 @@ def match_interventions(answers: DataFrame, rules: DataFrame, company_id: int) -
     parent's in the parent list; a question without one needs its own variant
     in the parent list.
     """
-    r = small(rules.filter(F.col("company_id") == company_id).select(
-        "rule_id", F.col("survey_item_option_id").alias("_rule_option"), "parent_question_variant_id",
-        "child_question_variant_id", "intervention_group", "intervention", "day_start", "day_end",
-        "intervention_rank"), MAX_RULES)
-    qv, pqv = F.col("question_variant_id"), F.col("parent_question_variant_id_answer")
+    index = rule_index(rules.filter(F.col("company_id") == company_id))
+    parent = F.col("parent_question_variant_id_answer")
     a = answers.withColumnRenamed("parent_question_variant_id", "parent_question_variant_id_answer")
-    with_parent = (qv.isNotNull() & pqv.isNotNull() & _in_list(qv, F.col("child_question_variant_id"))
-                   & _in_list(pqv, F.col("parent_question_variant_id")))
-    parentless = qv.isNotNull() & pqv.isNull() & _in_list(qv, F.col("parent_question_variant_id"))
-    cond = (F.coalesce(F.col("survey_item_option_id"), F.lit(0)) == F.col("_rule_option")) & (with_parent | parentless)
-    return a.join(r, cond, "inner").drop("_rule_option")
+    same = ((F.coalesce("survey_item_option_id", F.lit(0)) == F.col("_option"))
+            & (F.col("question_variant_id").cast("string") == F.col("_variant")) & (parent.isNotNull() == F.col("_has_parent")))
+    listed = parent.isNull() | F.array_contains(F.split("parent_question_variant_id", ","), parent.cast("string"))
+    return a.join(index, same & listed).drop("_option", "_variant", "_has_parent")
 
 
 def interventions(visits: DataFrame, answers: DataFrame, rules: DataFrame, outlets: DataFrame,
