@@ -196,3 +196,15 @@ def test_changed_rows_null_safe_against_newest(spark):
     batch = spark.createDataFrame([("a", "A", None, t3), ("b", "X", None, t3), ("c", "Y", None, t3)], ddl)
     got = inc.changed_rows(batch, stored, ["k"], ["v", "s"]).collect()
     assert [r["k"] for r in got] == ["c"]
+
+
+def test_fit_is_compiled(spark):
+    """Methods of more than 8,000 bytes of code stay interpreted, which is many times slower."""
+    panel = versions.current_panel(sales(spark, [(7 * i, i, 1) for i in range(14)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = fc.loess_baseline(panel)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [plan.apply(i)._3().maxMethodCodeSize() for i in range(plan.size())]
+    assert sizes and max(sizes) < 8_000
