@@ -4,10 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shelfwatch.operators import groups, shelf
+from shelfwatch.operators import groups, shelf, versions
 from shelfwatch.plans import queries, stages as st
-from shelfwatch.sources.storage import Mart, fresh_folder
+from shelfwatch.sources.storage import Mart, file_bytes, fresh_folder
 from shelfwatch.sources.tables import Inputs
+from tests.builders import sales
 from tests.helpers import data_root
 
 
@@ -40,3 +41,11 @@ def test_no_python_or_cartesian_steps(spark):
         plan = _plan(q(spark, folder))
         for step in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert step not in plan, (q.__name__, step)
+
+
+def test_panel_partitions_grow_in_number_not_in_size(spark, tmp_path, monkeypatch):
+    rows = [(i, 1, 1, f"S{s}", "I1") for s in range(40) for i in range(20)]
+    sales(spark, rows).coalesce(1).write.parquet(str(tmp_path / "sales"))
+    read = spark.read.parquet(str(tmp_path / "sales"))
+    monkeypatch.setattr(versions, "PART_BYTES", -(-file_bytes(read) // 30))
+    assert versions.current_panel(read).rdd.getNumPartitions() == 30
