@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.sources.storage import work_root
 
+#: Links in a partition. Each partition costs a few files in every round, however few rows it has.
+LINKS = 1 << 18
+
 
 def stored(df: DataFrame) -> DataFrame:
     """The rows, kept in the session's checkpoint folder, so that lost executors can't take them along."""
@@ -28,12 +31,14 @@ def components(links: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
+        parts = max(stars.sparkSession.sparkContext.defaultParallelism, state[0] // LINKS)
+        stars = stars.coalesce(parts)
         both = stars.union(stars.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).coalesce(parts).distinct().coalesce(parts)
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = stored(small.union(lowest).distinct())
+        stars = stored(small.coalesce(parts).union(lowest.coalesce(parts)).distinct().coalesce(parts))
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
 
 

@@ -193,7 +193,7 @@ def alike(a: Shingles, b: Shingles) -> np.ndarray:
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = texts(batch.column("left")), texts(batch.column("right"))
-        for start, stop in slices(left, 1 << 20):
+        for start, stop in slices(left):
             both = [shingles(Words.of(side.slice(start, stop - start))) for side in (left, right)]
             linked = np.flatnonzero(alike(*both) >= SIMILARITY)
             yield batch.select(["a", "b"]).take(pa.array(linked + start))
@@ -231,9 +231,14 @@ def first_links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def grouped(sketched: DataFrame, near: DataFrame) -> DataFrame:
-    """Every sketch (key) of every text (id), with the text's group in ``near`` (id, component)."""
-    return (sketched.join(near, "id", "left")
-            .select(F.explode("sketches").alias("key"), "id", F.coalesce("component", "id").alias("group")))
+    """The sketches (key) of every text (id) that different groups share, with the text's group in ``near`` (id, component).
+
+    Most sketches stay within one group. Only the others go on; up to MANY of them are sent to all texts.
+    """
+    every = (sketched.join(near, "id", "left")
+             .select(F.explode("sketches").alias("key"), "id", F.coalesce("component", "id").alias("group")))
+    keys = stored(every.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key"))
+    return stored(every.join(F.broadcast(keys) if keys.count() <= MANY else keys, "key"))
 
 
 def meetings(sides: DataFrame) -> DataFrame:
@@ -302,7 +307,7 @@ def _met(table: pa.Table) -> pa.Table:
     enough = shared(a, b) * (1 + SIMILARITY) >= SIMILARITY * (a_size[:, None] + b_size) - 0.01
     one, other = np.nonzero(enough & (groups[0][:, None] != groups[1]))
     linked = np.zeros(len(one), bool)
-    part = np.cumsum(a_size[one] + b_size[other]) >> 21
+    part = np.cumsum(a_size[one] + b_size[other]) >> 19
     for i in np.unique(part):
         here = np.flatnonzero(part == i)
         linked[here] = alike(a.of(one[here]), b.of(other[here])) >= SIMILARITY
