@@ -41,9 +41,9 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = pieces.Pieces.read(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    ids = docs.select("doc_id", "lang", "source", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                      (pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    found = docs.select("doc_id", "lang", "source", "text", pieces.encode_and_decode(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "lang", "source", "found.ids", F.size("found.ids").alias("n_tokens"),
+                        (F.col("found.text") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.text import Words, stretches, texts, whole, windows
+from shelfwatch.llm.text import Words, texts, whole, windows
 
 #: Words in a passage.
 WINDOW = 20
@@ -91,10 +91,14 @@ def _written(words: Words, left: np.ndarray, layout: bool) -> pa.Array:
     before = np.concatenate([[0], words.ends[:-1]]) if layout and len(words) else words.starts - 1
     starts = before[left]
     starts[counts[:-1][some]] = words.starts[left][counts[:-1][some]]  # nothing goes before a text's first word
-    sizes = words.ends[left] - starts
-    data = words.data[stretches(starts, sizes)]
+    ends = words.ends[left]
+    steps = np.zeros(len(words.data) + 1, np.int8)  # one byte for each of the text, where a list of places takes eight
+    steps[starts] += 1
+    steps[ends] -= 1
+    written = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+    data, sizes = words.data[written], ends - starts
     if not layout:
-        data[np.flatnonzero(words.gap[stretches(starts, sizes)])] = 32
+        data[words.gap[written]] = 32
     offsets = np.concatenate([[0], np.cumsum(sizes)])[counts].astype(np.int64)
     return pa.Array.from_buffers(pa.large_string(), len(some), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes())])
 

@@ -273,31 +273,22 @@ def spaced(column: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(pc.binary_length(column), 0), column, pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), column, none))
 
 
-def encode(text: Column, pieces: Pieces) -> Column:
-    """The piece ids of each text, as an array of int. Null and empty texts have none."""
-
-    @F.arrow_udf("array<int>")
-    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            for start, stop in slices(column, LOOKUP_BYTES):
-                found, sizes = token_ids(spaced(column.slice(start, stop - start)), pieces)
-                yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found.astype(np.int32)))
-
-    return ids(text)
+def _encoded(columns: Iterator[pa.Array], pieces: Pieces) -> Iterator[pa.Array]:
+    for column in columns:
+        for start, stop in slices(column, LOOKUP_BYTES):
+            found, sizes = token_ids(spaced(column.slice(start, stop - start)), pieces)
+            yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found.astype(np.int32)))
 
 
-def decode(ids: Column, pieces: Pieces) -> Column:
-    """The text of each array of piece ids. A null array gives null; ids of no text, like marks, give nothing."""
-
+def _decoded(column: pa.Array, pieces: Pieces) -> pa.Array:
     length = np.array([len(p) for p in pieces.pieces])
-    begins = np.cumsum(length) - length
+    table = pa.array(pieces.pieces, pa.large_binary())
 
     def joined(column: pa.Array) -> pa.Array:
-        table = np.frombuffer(b"".join(pieces.pieces), np.uint8)
         flat = column.flatten().to_numpy(zero_copy_only=False)
         counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
         bounds = np.concatenate([[0], np.cumsum(length[flat])])[np.concatenate([[0], np.cumsum(counts)])]
-        data = table[stretches(begins[flat], length[flat])]
+        data = np.frombuffer(table.take(pa.array(flat)).buffers()[2] or b"", np.uint8)[: bounds[-1]]
         # The space that the model puts before each text goes.
         kept = np.ones(len(data), bool)
         kept[bounds[:-1][bounds[1:] > bounds[:-1]]] = False
@@ -305,11 +296,41 @@ def decode(ids: Column, pieces: Pieces) -> Column:
         out = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data[kept].tobytes())])
         return pc.if_else(column.is_null(), pa.scalar(None, pa.string()), out.cast(pa.string()))
 
+    # As many rows at a time as have about CHUNK_BYTES ids.
+    sizes = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(sizes)) + 1, [len(sizes)]])
+    return pa.concat_arrays([joined(column.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+
+
+def encode(text: Column, pieces: Pieces) -> Column:
+    """The piece ids of each text, as an array of int. Null and empty texts have none."""
+
+    @F.arrow_udf("array<int>")
+    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _encoded(columns, pieces)
+
+    return ids(text)
+
+
+def decode(ids: Column, pieces: Pieces) -> Column:
+    """The text of each array of piece ids. A null array gives null; ids of no text, like marks, give nothing."""
+
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        # As many rows at a time as have about CHUNK_BYTES ids.
-        sizes = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(sizes)) + 1, [len(sizes)]])
-        return pa.concat_arrays([joined(column.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+        return _decoded(column, pieces)
 
     return text(ids)
+
+
+def encode_and_decode(text: Column, pieces: Pieces) -> Column:
+    """What ``encode`` gives for each text (ids), and what ``decode`` makes of that (text).
+
+    One after the other, the two would keep two workers for each task, each with its own memory.
+    """
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(columns, pieces):
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, pieces)], ["ids", "text"])
+
+    return both(text)

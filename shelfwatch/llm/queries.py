@@ -55,9 +55,9 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     model = pieces.Pieces.read(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
-    ids = _table(spark, folder, "documents").select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
-                      (pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    found = _table(spark, folder, "documents").select("doc_id", "text", pieces.encode_and_decode(F.col("text"), model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").alias("n_tokens"), "found.ids",
+                        (F.col("found.text") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 def first_written_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -11,7 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import chat, contamination, language, near_copies, near_vectors, passages, pieces, quality, token_files, toxicity
+from shelfwatch.llm import chat, components, contamination, language, near_copies, near_vectors, passages, pieces, quality, token_files, toxicity
+from shelfwatch.llm.text import Words
 from shelfwatch.sources.storage import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,6 +57,19 @@ def test_passages_are_removed_where_they_stand_earlier(spark, corpus, monkeypatc
     assert all(kept[i] == (text or "") or text is None for i, text in corpus if i in kept)
 
 
+def test_texts_are_written_in_little_memory():
+    words = Words.of(pa.array([prose(1, 50_000), prose(2, 150_000)], pa.large_string()))
+    left = np.arange(len(words)) % 50 > 0
+    tracemalloc.start()
+    try:
+        written = passages._written(words, left, True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * len(words.data)
+    assert [len(t.split()) for t in written.to_pylist()] == [49_000, 147_000]
+
+
 def classes_of_all_pairs(corpus):
     """The class of each document, found by comparing all pairs."""
     shingles = {}
@@ -81,6 +96,29 @@ def test_near_copies_are_those_of_a_comparison_of_all_pairs(spark, corpus):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+@pytest.mark.parametrize("many", [0, 1 << 20])
+def test_only_sketches_that_different_groups_share_go_on(spark, monkeypatch, many):
+    monkeypatch.setattr(near_copies, "MANY", many)
+    sketched = spark.createDataFrame([([10, 11, 12], 1), ([10, 11, 13], 2), ([12, 14], 3), ([15], 4)], "sketches array<long>, id long")
+    near = spark.createDataFrame([(1, 1), (2, 1)], "id long, component long")
+    assert sorted(map(tuple, near_copies.grouped(sketched, near).select("key", "id", "group").collect())) == [(12, 1, 1), (12, 3, 3)]
+
+
+def test_rounds_over_few_links_write_few_partitions(spark, monkeypatch):
+    parts, keep = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: parts.append((kept := keep(df)).rdd.getNumPartitions()) or kept)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+        found = {r.id: r.component for r in components.components(links).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == dict.fromkeys(range(21), 0)
+    assert len(parts) > 2 and max(parts[1:]) <= spark.sparkContext.defaultParallelism
+
+
 def test_copies_of_copies_in_large_buckets_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "FEW", 3)
     monkeypatch.setattr(near_copies, "BLOCK", 8)
@@ -148,6 +186,15 @@ def test_piece_ids_are_those_of_the_library(spark, corpus):
         assert r.back == (r.text or "").replace("▁", " ")
 
 
+def test_ids_and_their_texts_come_from_one_worker(spark, corpus):
+    model = pieces.Pieces.read(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    docs = table(spark, corpus)
+    both = docs.select("doc_id", pieces.encode_and_decode(F.col("text"), model).alias("b")).select("doc_id", "b.ids", "b.text")
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    apart = docs.select("doc_id", pieces.encode(F.col("text"), model).alias("ids")).select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("text"))
+    assert sorted(both.collect()) == sorted(apart.collect())
+
+
 def test_token_files_give_back_every_id(spark, corpus, monkeypatch):
     from tokenizers import Tokenizer
 
