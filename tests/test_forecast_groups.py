@@ -72,6 +72,20 @@ def test_both_loess_plans_agree(spark):
     assert chain == joined
 
 
+def test_next_days_meet_their_history_without_a_shuffle(spark):
+    reported = [i for i in range(100) if i not in (40, 41, 47, *range(60, 75))]
+    rows = [(i, None if i % 9 == 0 else i % 13, 1, "S1", item) for item in ("I1", "I2") for i in reported]
+    stored = baselines(spark, [(62, None, "S1", "I1"), (90, 5, "S1", "I2")])
+    dates = [day(i) for i in (*range(30, 66), 80, 99)]
+    panel = versions.current_panel(sales(spark, rows), None, stored)
+    found = fc.next_days(panel, dates)
+    targets = fc.forecast_targets(sales(spark, rows), dates, stored)
+    joined = fc.fit_points(fc.same_weekday_history(panel, targets))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, "only the panel itself is shuffled"
+    assert set(found.collect()) == set(joined.collect()) and found.count() == joined.count() > 70
+
+
 def test_same_weekday_history_dates(spark):
     target = dt.date(2018, 7, 4)
     hist_days = [target - dt.timedelta(days=7 * k) for k in range(1, 13)]
