@@ -105,7 +105,7 @@ def _touched_panel(inputs: Inputs, sales: CurrentRows, batch_id: int, touched: D
                 .drop("_lo", "_hi"))
 
     return versions.current_panel(
-        within(sales.read(batch_id, months)), within(within_months(inputs.prices(), months)),
+        within(sales.candidates(batch_id, months)), within(within_months(inputs.prices(), months)),
         within(within_months(inputs.baselines([*K, DATE, "baseline_pos_item_qty", LOAD_TS]), months)))
 
 
@@ -117,9 +117,7 @@ def upsert_lost_sales(spark: SparkSession, inputs: Inputs, state: str, checkpoin
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sales.add(batch, batch_id)
-        touched = batch.select(*K, DATE).distinct()
-        panel = _touched_panel(inputs, sales, batch_id, touched, 0)
-        rows = lost.lost_sales(panel).join(touched, [*K, DATE], "left_semi")
+        rows = lost.lost_sales(_touched_panel(inputs, sales, batch_id, batch, 0).filter("touched"))
         out.add(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
@@ -134,15 +132,10 @@ def maintain_shelf_alerts(spark: SparkSession, inputs: Inputs, state: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sales.add(batch, batch_id)
-        touched = batch.select(*K, DATE).distinct()
-        affected = (touched.select(*K, F.explode(F.sequence(F.col(DATE), F.date_add(DATE, reach))).alias(DATE))
-                    .distinct())
-        panel = _touched_panel(inputs, sales, batch_id, touched, reach)
-        alerts = shelf.shelf_alerts(shelf.shelf_flags(panel))
-        entries = (affected.join(alerts, [*K, DATE], "left")
-                   .withColumn("is_alert", F.col("alert_message_desc").isNotNull())
-                   .withColumn("batch_id", F.lit(batch_id)))
-        out.add(entries, batch_id)
+        entries = shelf.revised_alerts(_touched_panel(inputs, sales, batch_id, batch, reach), reach)
+        if batch_id == 0:  # no alert is stored yet that could have to go
+            entries = entries.filter("is_alert")
+        out.add(entries.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     _run(_sales_stream(spark, inputs, max_files), handle, checkpoint)
     return out.current().filter("is_alert").select(*ALERT_COLUMNS)

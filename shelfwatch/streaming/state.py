@@ -68,7 +68,7 @@ class CurrentRows:
         rows.select(*self.schema.names).write.mode("append").parquet(f"{self.root}/changes/{batch}")
         if (batch + 1) % self.every:
             return
-        touched = months_of(self._changes(batch))
+        touched = months_of(self._changes(self._merged(batch) + 1, batch))
         if touched:
             (self.read(batch, touched).withColumn("month", F.trunc(DATE, "month")).hint("rebalance", F.col("month"))
              .write.mode("append").partitionBy("month").parquet(f"{self.root}/snapshots/{batch}"))
@@ -77,14 +77,20 @@ class CurrentRows:
 
     def read(self, batch: int, months: Sequence[dt.date] | None = None) -> DataFrame:
         """The newest rows as of ``batch``, of the given months or of all."""
+        return latest(self.candidates(batch, months).drop("touched"), self.keys, self.newest)
+
+    def candidates(self, batch: int, months: Sequence[dt.date] | None = None) -> DataFrame:
+        """The rows that :meth:`read` takes the newest of; those that came with ``batch`` itself are ``touched``."""
         held = self._snapshots(batch)
         paths = [f"{self.root}/snapshots/{by}/month={month}" for month, by in held.items() if months is None or month in months]
-        rows = self._changes(batch)
+        rows = self._changes(batch, batch).withColumn("touched", F.lit(True))
+        if batch - 1 > self._merged(batch):
+            rows = rows.unionByName(self._changes(self._merged(batch) + 1, batch - 1).withColumn("touched", F.lit(False)))
         if months is not None:
             rows = within_months(rows, months)
         if paths:
-            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*paths))
-        return latest(rows, self.keys, self.newest)
+            rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(*paths).withColumn("touched", F.lit(False)))
+        return rows
 
     def last_batch(self) -> int | None:
         """The newest batch that has written rows."""
@@ -101,9 +107,9 @@ class CurrentRows:
         """The last batch before ``batch`` that renewed snapshots, or -1."""
         return batch // self.every * self.every - 1
 
-    def _changes(self, batch: int) -> DataFrame:
-        """All rows that came after the snapshots which ``batch`` reads."""
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/changes/{b}" for b in range(self._merged(batch) + 1, batch + 1)))
+    def _changes(self, first: int, last: int) -> DataFrame:
+        """All rows that came with the batches from ``first`` to ``last``."""
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/changes/{b}" for b in range(first, last + 1)))
 
     def _snapshots(self, batch: int) -> dict[dt.date, int]:
         """The batch that wrote each month's snapshot, as ``batch`` reads them."""

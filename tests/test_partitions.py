@@ -17,6 +17,15 @@ def _days(spark, units):
     return rows, prices(spark, [(i, 2) for i in range(len(units))]), baselines(spark, [(i, 3) for i in range(len(units))])
 
 
+def test_revised_alerts_are_found_without_another_shuffle(spark):
+    rows, price, base = _days(spark, [3, 3, 1, 3, 3, 3, 3, 3, 1, 3])
+    panel = versions.current_panel(rows.withColumn("touched", F.col(DATE) == F.lit(day(2))), price, base)
+    found = shelf.revised_alerts(panel)
+    assert _shuffles(found) == 1
+    got = {r[DATE]: r["alert_message_desc"] for r in found.collect()}
+    assert got == {day(2): SLOW_MSG, day(3): SLOW_MSG, day(4): None, day(5): None, day(6): None}
+
+
 def test_a_write_has_tasks_of_a_bounded_size(spark):
     mart = runs.new_mart(spark, None)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
