@@ -26,6 +26,31 @@ def test_revised_alerts_are_found_without_another_shuffle(spark):
     assert got == {day(2): SLOW_MSG, day(3): SLOW_MSG, day(4): None, day(5): None, day(6): None}
 
 
+def test_next_sales_come_from_the_panel_of_the_cases(spark):
+    panel = shelf.recoveries(versions.current_panel(*_days(spark, [3, 0, 0, 0, -1, 2, 3])))
+    cases = shelf.alert_episodes(shelf.shelf_alerts(shelf.shelf_flags(panel), carry=["recovery_dt"]), day(6), carry=["recovery_dt"])
+    assert _shuffles(cases) == 1
+    assert [(r["end_dt"], r["recovery_dt"]) for r in cases.collect()] == [(day(3), day(5))]
+
+
+def test_effect_windows_join_facts_where_they_lie(spark, data_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = q.Inputs(spark, f"{data_dir}/sf0.1")
+        panel = versions.current_panel(facts.sales([*K, DATE, "pos_item_qty", "load_ts"]), place=versions.by_day)
+        visits = spark.createDataFrame([("00001", "A", day(0), 1, 1, 0, 3, "g", "i")], "ChainRefExternal STRING, RefExternal STRING, "
+                                       "InterventionDate DATE, InterventionId LONG, CallfileVisitId LONG, day_start INT, day_end INT, "
+                                       "InterventionGroup STRING, Intervention STRING")
+        found = iv.intervention_sales_window(visits, facts.stores(), facts.items(), panel)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    parts = panel.rdd.getNumPartitions()
+    # the facts and the visited days are each shuffled once for the join, into as many partitions
+    assert parts >= 9 and sum(f", {parts})" in line for line in plan.splitlines() if "Exchange hashpartitioning" in line) == 2
+
+
 def test_a_write_has_tasks_of_a_bounded_size(spark):
     mart = runs.new_mart(spark, None)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
