@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.versions import by_series
 from shelfwatch.schemas import DATE, ITEM, K, STORE
 
 
@@ -153,6 +154,8 @@ def measure_effects(window: DataFrame, source: str = "drfe") -> DataFrame:
 
 def effect_summary(effects: DataFrame) -> DataFrame:
     """Per intervention: days measured, units and baseline over the days that have both, absolute and relative lift."""
+    # the days of an intervention lie in different files, so summing within tasks first would only take memory
+    effects = by_series(effects, ["intervention_id"])
     both = F.col("pos_item_qty").isNotNull() & F.col("baseline_item_qty").isNotNull()
     units, base = (F.sum(F.when(both, F.col(c))) for c in ("pos_item_qty", "baseline_item_qty"))
     return (effects.groupBy("intervention_id", "callfile_visit_id", *K, "organization_unit_num",
