@@ -61,3 +61,14 @@ def test_a_write_has_tasks_of_a_bounded_size(spark):
     assert mart.table("lost_sales").count() == 400_000
     assert len(mart.table("lost_sales").inputFiles()) >= 3
     assert spark.conf.get(key, None) == before
+
+
+def test_effects_are_summed_after_their_days_have_met(spark):
+    days = spark.createDataFrame([(1, 1, "S", "A", 1, "A", "i", "g", 3.0, 2.0), (1, 1, "S", "A", 1, "A", "i", "g", None, 2.0)],
+                                 "intervention_id LONG, callfile_visit_id LONG, hub_organization_unit_hk STRING, hub_retailer_item_hk STRING, "
+                                 "organization_unit_num LONG, retailer_item_id STRING, intervention_type STRING, intervention_group_nm STRING, "
+                                 "pos_item_qty DOUBLE, baseline_item_qty DOUBLE")
+    found = iv.effect_summary(days)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning(intervention_id")
+    assert [(r["window_days"], r["measured_days"], r["intervention_effect"]) for r in found.collect()] == [(2, 1, 1.0)]
