@@ -9,7 +9,7 @@ matched by an equality join, however many rules a company has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.versions import by_series
@@ -105,6 +105,17 @@ def interventions(visits: DataFrame, answers: DataFrame, rules: DataFrame, outle
         "day_start", "day_end")
 
 
+def _store_number() -> Column:
+    return F.expr("try_cast(trim(ChainRefExternal) AS BIGINT)")
+
+
+def visited(interventions_df: DataFrame, stores: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``stores`` and of ``items`` that have an intervention: no other facts meet an effect window."""
+    numbers = interventions_df.select(_store_number().alias("organization_unit_num"))
+    codes = interventions_df.select(F.col("RefExternal").alias("retailer_item_id"))
+    return stores.join(numbers, "organization_unit_num", "left_semi"), items.join(codes, "retailer_item_id", "left_semi")
+
+
 def intervention_sales_window(interventions_df: DataFrame, stores: DataFrame, items: DataFrame,
                               current: DataFrame) -> DataFrame:
     """Daily units and supplied baseline of the visited store-item over each effect window.
@@ -115,7 +126,7 @@ def intervention_sales_window(interventions_df: DataFrame, stores: DataFrame, it
     baselines; missing days give NULL measures.
     """
     iv = (interventions_df
-          .withColumn("_store_nbr", F.expr("try_cast(trim(ChainRefExternal) AS BIGINT)"))
+          .withColumn("_store_nbr", _store_number())
           .join(stores.select(STORE, F.col("organization_unit_num").alias("_store_nbr")), "_store_nbr")
           .join(items.select(ITEM, F.col("retailer_item_id").alias("RefExternal")), "RefExternal")
           .withColumn("diff_day", F.explode(F.sequence(F.least("day_start", "day_end"),

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import interventions as iv, shelf, versions
 from shelfwatch.plans import queries as q, runs
-from shelfwatch.schemas import DATE, K, SLOW_MSG
+from shelfwatch.schemas import DATE, ITEM, K, SLOW_MSG, STORE
+from shelfwatch.sources import storage
 from tests.builders import baselines, day, prices, sales
 
 
@@ -72,3 +73,27 @@ def test_effects_are_summed_after_their_days_have_met(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Aggregate(") < plan.index("Exchange hashpartitioning(intervention_id")
     assert [(r["window_days"], r["measured_days"], r["intervention_effect"]) for r in found.collect()] == [(2, 1, 1.0)]
+
+
+def test_a_write_reads_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "READ_BYTES", "256k")
+    path = str(tmp_path / "rows")
+    spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias(K[0])).coalesce(1).write.option("parquet.block.size", 2**20).parquet(path)
+    rows = spark.read.parquet(path).select(K[0], F.lit("I1").alias(K[1]), F.lit(day(0)).alias(DATE), F.spark_partition_id().alias("lost_sales_amt"),
+                                           F.lit("drfe").alias("record_source_cd"), F.current_timestamp().alias("load_ts"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key, None)
+    mart = runs.new_mart(spark, None)
+    mart.append(rows, "lost_sales")
+    assert mart.table("lost_sales").count() == 100_000
+    assert mart.table("lost_sales").select("lost_sales_amt").distinct().count() >= 4
+    assert spark.conf.get(key, None) == before
+
+
+def test_only_visited_stores_and_items_are_read_for_effects(spark):
+    found = spark.createDataFrame([(" 00002 ", "B"), ("2", None), ("x", "C"), (None, "B")], "ChainRefExternal STRING, RefExternal STRING")
+    stores = spark.createDataFrame([("S1", 1), ("S2", 2), ("S3", 3)], f"{STORE} STRING, organization_unit_num LONG")
+    items = spark.createDataFrame([("I1", "A"), ("I2", "B"), ("I3", "C")], f"{ITEM} STRING, retailer_item_id STRING")
+    visited = iv.visited(found, stores, items)
+    assert [r[STORE] for r in visited[0].collect()] == ["S2"]
+    assert sorted(r[ITEM] for r in visited[1].collect()) == ["I2", "I3"]
